@@ -39,7 +39,11 @@ from tessera.operators.udaf import aggregate, distinct_set_with_count
 from tessera.session import read_table, scratch_path
 from tessera.sources.records import file_times, parse_records, station_census
 
-INTERVAL = F.expr("INTERVAL 15 MINUTES")
+
+
+def interval_step() -> F.Column:
+    """Length of one call-record interval (15 minutes)."""
+    return F.expr("INTERVAL 15 MINUTES")
 
 # Procedures counted by the failure-prone procedure report: attach, paging,
 # service request.
@@ -251,7 +255,7 @@ def interval_grid(ranges: DataFrame) -> DataFrame:
     """Every 15-minute interval from each station's first to its last."""
     return ranges.select(
         "station_id",
-        F.explode(F.sequence("first_interval", "last_interval", INTERVAL)).alias("interval_start"),
+        F.explode(F.sequence("first_interval", "last_interval", interval_step())).alias("interval_start"),
     )
 
 
@@ -259,7 +263,7 @@ def load_from_spans(spans: DataFrame, ranges: DataFrame) -> DataFrame:
     """Running count of open spans over each station's interval grid."""
     plus = spans.select("station_id", F.col("span_start").alias("interval_start"), F.lit(1).alias("d"))
     minus = spans.where(F.col("span_end").isNotNull()).select(
-        "station_id", (F.col("span_end") + INTERVAL).alias("interval_start"), F.lit(-1).alias("d")
+        "station_id", (F.col("span_end") + interval_step()).alias("interval_start"), F.lit(-1).alias("d")
     )
     deltas = plus.unionByName(minus).groupBy("station_id", "interval_start").agg(F.sum("d").alias("d"))
     w = Window.partitionBy("station_id").orderBy("interval_start").rowsBetween(Window.unboundedPreceding, 0)
@@ -282,7 +286,7 @@ def presence(records: DataFrame) -> DataFrame:
     spans = presence_spans(summaries).join(station_ranges(summaries), "station_id")
     return spans.select(
         "station_id", "imsi",
-        F.explode(F.sequence("span_start", F.coalesce("span_end", "last_interval"), INTERVAL)).alias(
+        F.explode(F.sequence("span_start", F.coalesce("span_end", "last_interval"), interval_step())).alias(
             "interval_start"),
     )
 
@@ -332,7 +336,7 @@ def neighbor_flows(records: DataFrame, stations: DataFrame) -> DataFrame:
     spans = presence_spans(summaries).join(ranges, "station_id")
     pres = spans.select(
         "station_id", "imsi",
-        F.explode(F.sequence("span_start", F.coalesce("span_end", "last_interval"), INTERVAL)).alias("t"),
+        F.explode(F.sequence("span_start", F.coalesce("span_end", "last_interval"), interval_step())).alias("t"),
     )
     live = ranges.select("station_id")
     pairs = (neighbor_pairs(stations).join(live, "station_id", "left_semi")
@@ -342,13 +346,13 @@ def neighbor_flows(records: DataFrame, stations: DataFrame) -> DataFrame:
     expanded = pres.join(pairs_b, "station_id")
     # Neighbour presence one interval earlier / later, keyed on the exact interval.
     before = pres.select(F.col("station_id").alias("neighbor_id"), "imsi",
-                         (F.col("t") + INTERVAL).alias("t"))
+                         (F.col("t") + interval_step()).alias("t"))
     after = pres.select(F.col("station_id").alias("neighbor_id"), "imsi",
-                        (F.col("t") - INTERVAL).alias("t"))
+                        (F.col("t") - interval_step()).alias("t"))
     inflow = (expanded.join(before, ["neighbor_id", "imsi", "t"])
               .groupBy("station_id", "neighbor_id", "t").agg(F.count("*").alias("inflow")))
     outflow = (expanded.join(after, ["neighbor_id", "imsi", "t"])
-               .groupBy("station_id", "neighbor_id", (F.col("t") + INTERVAL).alias("t"))
+               .groupBy("station_id", "neighbor_id", (F.col("t") + interval_step()).alias("t"))
                .agg(F.count("*").alias("outflow")))
 
     grid = (
