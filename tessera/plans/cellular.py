@@ -33,6 +33,7 @@ from tessera.functions import (
     station_hex_id,
     station_id,
 )
+from tessera.functions.stats import normal_two_sided
 from tessera.operators import approx as approx_ops
 from tessera.operators.quantiles import ecdf, exact_quantiles
 from tessera.operators.udaf import aggregate, distinct_set_with_count
@@ -479,3 +480,178 @@ def approx_sum_by_key_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_progressive_job(spark: SparkSession, folder: str) -> DataFrame:
     return approx_ops.approx_progressive(_records(spark, folder))
+
+
+# ----------------------------------------------------------------- reference SQL (DuckDB)
+
+def _duck_station(cell: str) -> str:
+    part = f"lower(list_extract(string_split(left({cell}, 13), ':'), -1))"
+    return f"(CASE WHEN regexp_full_match({part}, '[0-9a-f]+') THEN CAST('0x' || {part} AS BIGINT) END)"
+
+
+FAILURE_COUNTS_SQL = f"""
+SELECT station_id,
+       count(*) FILTER (WHERE proc_id = 1) AS attach,
+       count(*) FILTER (WHERE proc_id = 15) AS paging,
+       count(*) FILTER (WHERE proc_id = 16) AS service_request,
+       count(*) AS total
+FROM (SELECT {_duck_station('cur_cell')} AS station_id, proc_id FROM call_records WHERE proc_id IN (1, 15, 16))
+WHERE station_id IS NOT NULL GROUP BY station_id
+"""
+
+HANDOVERS_SQL = f"""
+SELECT file_name, rec_seq_num, imsi, start_time, source_station, target_station FROM (
+  SELECT *, {_duck_station('source_cell')} AS source_station, {_duck_station('target_cell')} AS target_station
+  FROM call_records)
+WHERE source_station IS NOT NULL AND target_station IS NOT NULL AND source_station <> target_station
+"""
+
+HANDOVER_MATRIX_SQL = f"""
+SELECT source_station, target_station, count(*) AS handovers FROM ({HANDOVERS_SQL})
+GROUP BY source_station, target_station
+"""
+
+LINK_DISTANCE_SQL = f"""
+SELECT m.source_station, m.target_station, m.handovers,
+       2 * 6367.0 * asin(sqrt(pow(sin((b.lat_rad - a.lat_rad) / 2), 2)
+         + cos(a.lat_rad) * cos(b.lat_rad) * pow(sin((b.lon_rad - a.lon_rad) / 2), 2))) AS km
+FROM ({HANDOVER_MATRIX_SQL}) m
+LEFT JOIN stations a ON a.station_id = m.source_station
+LEFT JOIN stations b ON b.station_id = m.target_station
+"""
+
+BLER_BY_STATION_SQL = f"""
+SELECT station_id, count(*) AS records,
+       [coalesce(sum(ul_init_bler), 0.0), coalesce(sum(ul_res_bler), 0.0),
+        coalesce(sum(dl_init_bler), 0.0), coalesce(sum(dl_res_bler), 0.0)] AS bler_sum,
+       [count(ul_init_bler), count(ul_res_bler), count(dl_init_bler), count(dl_res_bler)] AS bler_count
+FROM (SELECT *, {_duck_station('cur_cell')} AS station_id FROM call_records)
+WHERE station_id IS NOT NULL GROUP BY station_id
+"""
+
+DURATION_STATS_SQL = """
+SELECT proc_id, count(*) AS n, CAST(sum(duration_ms) AS BIGINT) AS sum, avg(duration_ms) AS mean,
+       min(duration_ms) AS min, max(duration_ms) AS max, var_pop(duration_ms) AS variance,
+       stddev_pop(duration_ms) AS stdev, var_samp(duration_ms) AS sample_variance,
+       stddev_samp(duration_ms) AS sample_stdev
+FROM call_records WHERE duration_ms IS NOT NULL GROUP BY proc_id
+"""
+
+DURATION_QUANTILES_SQL = """
+WITH v AS (
+  SELECT proc_id, duration_ms AS value,
+         row_number() OVER (PARTITION BY proc_id ORDER BY duration_ms) - 1 AS i,
+         count(*) OVER (PARTITION BY proc_id) AS n
+  FROM call_records WHERE duration_ms IS NOT NULL
+), p AS (SELECT unnest([0.0, 0.25, 0.5, 0.75, 1.0]) AS p)
+SELECT v.proc_id, p.p, v.value FROM v, p WHERE v.i = least(floor(p.p * v.n), v.n - 1)
+"""
+
+FILE_TIME_SQL = r"""
+WITH f AS (SELECT DISTINCT file_name FROM call_records),
+m AS (SELECT file_name,
+  regexp_matches(file_name, '^(\d{4}-\d{2}-\d{2})\.(\d{2})-(\d{2})\.-(\d{2})(\d{2})\.MMEpcmd\.gz$') AS ok,
+  regexp_extract(file_name, '^(\d{4}-\d{2}-\d{2})\.(\d{2})-(\d{2})\.-(\d{2})(\d{2})\.MMEpcmd\.gz$',
+                 ['d', 'hh', 'mm', 'oh', 'om']) AS g FROM f)
+SELECT file_name,
+  CASE WHEN ok THEN CAST(g.d || ' ' || g.hh || ':' || g.mm || ':00' AS TIMESTAMP)
+       + to_hours(CAST(g.oh AS BIGINT)) + to_minutes(CAST(g.om AS BIGINT)) END AS file_start,
+  CASE WHEN ok THEN ((CAST(g.hh AS BIGINT) + CAST(g.oh AS BIGINT)) * 60 + CAST(g.mm AS BIGINT)
+       + CAST(g.om AS BIGINT)) * 60000 END AS ms_past_utc_midnight
+FROM m
+"""
+
+STATION_CENSUS_SQL = f"""
+WITH f AS (SELECT string_split(regexp_replace(line, '\\r$', ''), ';') AS f FROM call_lines),
+c AS (SELECT unnest([f[21], f[41], f[131], f[132]]) AS cell FROM f)
+SELECT DISTINCT {_duck_station('cell')} AS station_id FROM c WHERE {_duck_station('cell')} IS NOT NULL
+"""
+
+SUBSCRIBER_HISTORY_SQL = """
+SELECT lower(trim(cur_cell)) AS cell, imsi, count(*) AS n_records, min(start_time) AS first_start,
+       max(start_time) AS last_start,
+       list(rec_seq_num ORDER BY start_time NULLS LAST, rec_seq_num NULLS LAST) AS seq_nums
+FROM call_records WHERE imsi IS NOT NULL AND lower(trim(cur_cell)) <> ''
+GROUP BY lower(trim(cur_cell)), imsi
+"""
+
+DEDUP_RECORDS_SQL = "SELECT DISTINCT * FROM call_records"
+
+SUBSCRIBER_STATION_SETS_SQL = f"""
+SELECT imsi,
+       coalesce(list_sort(list(DISTINCT s) FILTER (WHERE s IS NOT NULL)), CAST([] AS BIGINT[])) AS stations,
+       count(*) AS records
+FROM (SELECT imsi, {_duck_station('cur_cell')} AS s FROM call_records WHERE imsi IS NOT NULL)
+GROUP BY imsi
+"""
+
+STATION_PAIRS_WITHIN_SQL = """
+SELECT a_id, b_id, km FROM (
+  SELECT a.station_id AS a_id, b.station_id AS b_id,
+         2 * 6367.0 * asin(sqrt(pow(sin((b.lat_rad - a.lat_rad) / 2), 2)
+           + cos(a.lat_rad) * cos(b.lat_rad) * pow(sin((b.lon_rad - a.lon_rad) / 2), 2))) AS km
+  FROM stations a, stations b
+  WHERE a.station_id <> b.station_id AND a.lat_rad IS NOT NULL AND a.lon_rad IS NOT NULL
+    AND b.lat_rad IS NOT NULL AND b.lon_rad IS NOT NULL)
+WHERE km <= 1.0
+"""
+
+CELL_INGEST_SQL = r"""
+WITH l AS (SELECT file_name, string_split(regexp_replace(line, '\r$', ''), ';') AS f FROM call_lines),
+g AS (SELECT file_name, f FROM l WHERE len(f) >= 144)
+SELECT file_name,
+  TRY_CAST(nullif(f[7], '') AS INTEGER) AS proc_id, TRY_CAST(nullif(f[8], '') AS BIGINT) AS start_time,
+  TRY_CAST(nullif(f[9], '') AS BIGINT) AS rec_seq_num, TRY_CAST(nullif(f[10], '') AS BIGINT) AS serv_init_num,
+  TRY_CAST(nullif(f[11], '') AS INTEGER) AS duration_ms, nullif(f[18], '') AS imsi, nullif(f[21], '') AS cur_cell,
+  nullif(f[38], '') AS sgw_id, nullif(f[41], '') AS prev_cell,
+  TRY_CAST(nullif(f[87], '') AS BIGINT) AS stop_collection_time,
+  TRY_CAST(nullif(f[92], '') AS DOUBLE) AS ul_init_bler, TRY_CAST(nullif(f[93], '') AS DOUBLE) AS ul_res_bler,
+  nullif(f[131], '') AS source_cell, nullif(f[132], '') AS target_cell,
+  TRY_CAST(nullif(f[137], '') AS INTEGER) AS mob_trigger,
+  TRY_CAST(nullif(f[143], '') AS DOUBLE) AS dl_init_bler, TRY_CAST(nullif(f[144], '') AS DOUBLE) AS dl_res_bler
+FROM g
+"""
+
+
+def _file_shards_sql(shards: int) -> str:
+    return f"""f AS (SELECT file_name, (row_number() OVER (ORDER BY file_name) - 1) % {shards} AS shard
+             FROM (SELECT DISTINCT file_name FROM call_records))"""
+
+
+def _count_bounds_sql(n: str, observed: int, shards: int, z: float) -> str:
+    p = observed / shards
+    return (f"({n} + 1 - {p!r}) / {p!r} AS estimate, "
+            f"({n} + 1 - {p!r}) / {p!r} - {z!r} * sqrt(({n} + 1) * (1 - {p!r}) / ({p!r} * {p!r})) AS low, "
+            f"({n} + 1 - {p!r}) / {p!r} + {z!r} * sqrt(({n} + 1) * (1 - {p!r}) / ({p!r} * {p!r})) AS high, "
+            f"CAST(0.95 AS DOUBLE) AS confidence")
+
+
+_Z95 = normal_two_sided(0.95)
+
+APPROX_COUNT_SQL = f"""
+WITH {_file_shards_sql(10)}
+SELECT {_count_bounds_sql('CAST(n AS DOUBLE)', 3, 10, _Z95)}
+FROM (SELECT count(*) AS n FROM call_records JOIN f USING (file_name) WHERE shard < 3)
+"""
+
+APPROX_COUNT_BY_KEY_SQL = f"""
+WITH {_file_shards_sql(10)}
+SELECT proc_id, {_count_bounds_sql('CAST(n AS DOUBLE)', 3, 10, _Z95)}
+FROM (SELECT proc_id, count(*) AS n FROM call_records JOIN f USING (file_name) WHERE shard < 3 GROUP BY proc_id)
+"""
+
+APPROX_PROGRESSIVE_SQL = f"""
+WITH {_file_shards_sql(10)},
+s AS (SELECT shard, count(*) AS c FROM call_records JOIN f USING (file_name) GROUP BY shard),
+g AS (SELECT CAST(unnest(range(10)) AS INTEGER) AS shard),
+cum AS (SELECT g.shard + 1 AS m, CAST(sum(coalesce(s.c, 0)) OVER (ORDER BY g.shard) AS DOUBLE) AS n
+        FROM g LEFT JOIN s USING (shard))
+SELECT CAST(m AS INTEGER) AS m,
+  CASE WHEN m = 10 THEN n ELSE (n + 1 - m / 10.0) / (m / 10.0) END AS estimate,
+  CASE WHEN m = 10 THEN n ELSE (n + 1 - m / 10.0) / (m / 10.0)
+       - {_Z95!r} * sqrt((n + 1) * (1 - m / 10.0) / ((m / 10.0) * (m / 10.0))) END AS low,
+  CASE WHEN m = 10 THEN n ELSE (n + 1 - m / 10.0) / (m / 10.0)
+       + {_Z95!r} * sqrt((n + 1) * (1 - m / 10.0) / ((m / 10.0) * (m / 10.0))) END AS high,
+  CAST(CASE WHEN m = 10 THEN 1.0 ELSE 0.95 END AS DOUBLE) AS confidence
+FROM cum
+"""
