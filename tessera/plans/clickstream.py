@@ -400,3 +400,131 @@ def distinct_sketch_job(spark, folder):
 
 def heavy_hitters_job(spark, folder):
     return heavy_hitters(ticked_posts(spark, folder))
+
+
+# ----------------------------------------------------------------- reference SQL (DuckDB)
+
+_ORIGIN_US = 1772424000000000  # 2026-03-02T04:00Z in epoch microseconds
+_TICK_US = 60000000
+
+
+def _duck_ticked(table: str, time_col: str) -> str:
+    return (f"(SELECT *, CAST(floor((epoch_us({time_col}) - {_ORIGIN_US}) / {_TICK_US}) + 1 AS BIGINT) AS tick "
+            f"FROM {table} WHERE epoch_us({time_col}) >= {_ORIGIN_US})")
+
+
+_V = _duck_ticked("page_views", "arrival_time")
+_P = _duck_ticked("posts", "posted_at")
+
+
+def _duck_ends(slide: int, source: str = "v") -> str:
+    return (f"(SELECT unnest(range({slide}, CAST(ceil((SELECT max(tick) FROM {source}) / {slide}.0) * {slide} "
+            f"AS BIGINT) + 1, {slide})) AS e)")
+
+
+TICK_COUNTS_SQL = f"""
+WITH v AS {_V}, g AS (SELECT unnest(range(1, (SELECT max(tick) FROM v) + 1)) AS tick)
+SELECT g.tick, count(v.tick) AS views FROM g LEFT JOIN v USING (tick) GROUP BY g.tick
+"""
+
+REDUCE_BY_KEY_SQL = f"""
+WITH v AS {_V}
+SELECT tick, user_id, count(*) AS views, count(*) FILTER (WHERE status <> 200) AS errors,
+       count(DISTINCT url) AS urls
+FROM v GROUP BY tick, user_id
+"""
+
+WINDOW_COUNT_SQL = f"""
+WITH v AS {_V}, e AS {_duck_ends(2)}
+SELECT e.e AS window_end_tick, count(v.tick) AS views
+FROM e LEFT JOIN v ON v.tick BETWEEN e.e - 9 AND e.e GROUP BY e.e
+"""
+
+WINDOW_GAPPED_SQL = f"""
+WITH v AS {_V}, e AS {_duck_ends(3)}
+SELECT e.e AS window_end_tick, v.url, count(*) AS views
+FROM e JOIN v ON v.tick BETWEEN e.e - 1 AND e.e GROUP BY e.e, v.url
+"""
+
+WINDOW_GROUP_BY_KEY_SQL = f"""
+WITH v AS {_V}, e AS {_duck_ends(2)}
+SELECT e.e AS window_end_tick, v.user_id, list_sort(list(v.url)) AS urls
+FROM e JOIN v ON v.tick BETWEEN e.e - 9 AND e.e WHERE v.user_id IS NOT NULL GROUP BY e.e, v.user_id
+"""
+
+SLICE_SQL = f"""
+SELECT tick, view_time, url, status, zip_code, user_id FROM {_V} WHERE tick BETWEEN 60 AND 120
+"""
+
+UNION_SQL = f"""
+WITH v AS {_V}, p AS {_P},
+g AS (SELECT unnest(range(1, greatest((SELECT max(tick) FROM v), (SELECT max(tick) FROM p)) + 1)) AS tick),
+cv AS (SELECT tick, count(*) AS c FROM v GROUP BY tick), cp AS (SELECT tick, count(*) AS c FROM p GROUP BY tick)
+SELECT g.tick, coalesce(cv.c, 0) AS views, coalesce(cp.c, 0) AS posts, coalesce(cv.c, 0) + coalesce(cp.c, 0) AS events
+FROM g LEFT JOIN cv USING (tick) LEFT JOIN cp USING (tick)
+"""
+
+GREP_SQL = f"""
+WITH p AS {_P}, g AS (SELECT unnest(range(1, (SELECT max(tick) FROM p) + 1)) AS tick)
+SELECT g.tick, count(p.tick) FILTER (WHERE contains(p.text, 'an')) AS matches
+FROM g LEFT JOIN p USING (tick) GROUP BY g.tick
+"""
+
+WATCHLIST_SQL = f"""
+WITH v AS {_V}, w(user_id, name) AS (VALUES (1, 'user-1'), (2, 'user-2'), (3, 'user-3'), (4, 'user-4'), (5, 'user-5'))
+SELECT v.tick, v.user_id, w.name, count(*) AS views FROM v JOIN w ON v.user_id = w.user_id
+GROUP BY v.tick, v.user_id, w.name
+"""
+
+PAGE_COUNTS_SQL = f"""
+WITH v AS {_V}, e AS {_duck_ends(2)}
+SELECT 'tick' AS kind, tick, url, count(*) AS views FROM v GROUP BY tick, url
+UNION ALL
+SELECT 'window' AS kind, e.e AS tick, v.url, count(*) AS views
+FROM e JOIN v ON v.tick BETWEEN e.e - 9 AND e.e GROUP BY e.e, v.url
+"""
+
+ERROR_RATE_SQL = f"""
+WITH v AS {_V}, e AS {_duck_ends(2)}
+SELECT e.e AS window_end_tick, v.zip_code, count(*) AS views,
+       count(*) FILTER (WHERE v.status <> 200) / count(*) AS error_rate,
+       count(*) FILTER (WHERE v.status <> 200) / count(*) > 0.05 AS flagged
+FROM e JOIN v ON v.tick BETWEEN e.e - 29 AND e.e GROUP BY e.e, v.zip_code
+"""
+
+ACTIVE_USERS_SQL = f"""
+WITH v AS {_V}, e AS {_duck_ends(2)}
+SELECT e.e AS window_end_tick, count(DISTINCT v.user_id) AS active_users
+FROM e LEFT JOIN v ON v.tick BETWEEN e.e - 14 AND e.e GROUP BY e.e
+"""
+
+SAME_BATCH_JOIN_SQL = f"""
+SELECT v.tick, v.user_id, v.url, v.view_time, p.post_id
+FROM {_V} v JOIN {_P} p ON v.tick = p.tick AND v.user_id = p.user_id
+"""
+
+SAME_BATCH_COGROUP_SQL = f"""
+WITH v AS {_V}, p AS {_P},
+k AS (SELECT tick, user_id FROM v UNION SELECT tick, user_id FROM p),
+a AS (SELECT tick, user_id, list_sort(list(url)) AS urls FROM v GROUP BY tick, user_id),
+b AS (SELECT tick, user_id, list_sort(list(post_id)) AS post_ids FROM p GROUP BY tick, user_id)
+SELECT k.tick, k.user_id, coalesce(a.urls, CAST([] AS VARCHAR[])) AS urls,
+       coalesce(b.post_ids, CAST([] AS BIGINT[])) AS post_ids
+FROM k LEFT JOIN a ON a.tick = k.tick AND a.user_id IS NOT DISTINCT FROM k.user_id
+LEFT JOIN b ON b.tick = k.tick AND b.user_id IS NOT DISTINCT FROM k.user_id
+"""
+
+TRENDING_TAGS_SQL = f"""
+WITH p AS {_P},
+t AS (SELECT tick, unnest(string_split(coalesce(text, ''), ' ')) AS tag FROM p),
+c AS (SELECT tick, tag, count(*) AS n FROM t WHERE starts_with(tag, '#') GROUP BY tick, tag),
+g AS (SELECT unnest(range(1, (SELECT max(tick) FROM p) + 1)) AS e),
+w AS (SELECT unnest([60, 10]) AS width),
+win AS (SELECT g.e, w.width, c.tag, sum(c.n) AS uses FROM g, w JOIN c ON c.tick BETWEEN g.e - w.width + 1 AND g.e
+        GROUP BY g.e, w.width, c.tag),
+r AS (SELECT *, row_number() OVER (PARTITION BY e, width ORDER BY uses DESC, tag) AS rank,
+             count(*) OVER (PARTITION BY e, width) AS distinct_tags FROM win)
+SELECT e AS tick, CAST(width AS INTEGER) AS width, CAST(rank AS INTEGER) AS rank, tag, CAST(uses AS BIGINT) AS uses,
+       distinct_tags
+FROM r WHERE rank <= 5
+"""

@@ -73,3 +73,21 @@ SELECT file_name, g.ip, g.ident, g."user", g.time, g.request, CAST(g.status AS I
        CASE WHEN g.bytes = '-' THEN 0 ELSE TRY_CAST(g.bytes AS BIGINT) END AS bytes, g.referer, g.agent
 FROM m
 """
+
+LOG_USAGE_SQL = r"""
+WITH m AS (
+  SELECT coalesce(regexp_matches(line,
+           '^([0-9.]+) (\S+) (\S+) \[([^\]]*)\] "(.*?)" ([0-9]{3}) ([0-9]+|-) "(.*?)" "(.*?)"'), false) AS ok,
+         regexp_extract(line,
+           '^([0-9.]+) (\S+) (\S+) \[([^\]]*)\] "(.*?)" ([0-9]{3}) ([0-9]+|-) "(.*?)" "(.*?)"',
+           ['ip','ident','user','time','request','status','bytes','referer','agent']) AS g
+  FROM access_log),
+k AS (
+  SELECT CASE WHEN ok AND g."user" <> '"-"' THEN g.ip END AS ip,
+         CASE WHEN ok AND g."user" <> '"-"' THEN g."user" END AS "user",
+         CASE WHEN ok AND g."user" <> '"-"' THEN g.request END AS request,
+         CASE WHEN ok AND g.bytes <> '-' THEN TRY_CAST(g.bytes AS BIGINT) ELSE 0 END AS b
+  FROM m)
+SELECT ip, "user", request, count(*) AS requests, CAST(coalesce(sum(b), 0) AS BIGINT) AS bytes
+FROM k GROUP BY ip, "user", request
+"""

@@ -107,3 +107,21 @@ SELECT CAST(rank AS INTEGER) AS rank, user_id, n FROM (
   SELECT user_id, n, row_number() OVER (ORDER BY n DESC, user_id) AS rank
   FROM (SELECT user_id, count(*) AS n FROM posts GROUP BY user_id)) WHERE rank <= 10
 """
+
+RATINGS_LATEST_SQL = """
+SELECT user_id, product_id, rating, rated_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id, product_id ORDER BY rated_at DESC, rating DESC) AS rn
+  FROM ratings WHERE rating IS NOT NULL) WHERE rn = 1
+"""
+
+USER_ACTIVITY_SQL = """
+WITH k AS (SELECT user_id FROM page_views UNION SELECT user_id FROM posts),
+v AS (SELECT user_id, count(*) AS views, list_sort(list(DISTINCT url)) AS urls, min(view_time) AS t
+      FROM page_views GROUP BY user_id),
+p AS (SELECT user_id, count(*) AS posts, min(posted_at) AS t FROM posts GROUP BY user_id)
+SELECT k.user_id, coalesce(v.views, 0) AS views, coalesce(p.posts, 0) AS posts,
+       coalesce(v.urls, CAST([] AS VARCHAR[])) AS urls,
+       CASE WHEN v.t IS NULL THEN p.t WHEN p.t IS NULL THEN v.t ELSE least(v.t, p.t) END AS first_seen
+FROM k LEFT JOIN v ON v.user_id IS NOT DISTINCT FROM k.user_id
+LEFT JOIN p ON p.user_id IS NOT DISTINCT FROM k.user_id
+"""
