@@ -7,9 +7,10 @@ An aggregate supplies three functions:
 * ``finish(state) -> dict``: the output columns of a key.
 
 Phase one runs ``mapInPandas`` and keeps one state per key per partition (a
-map-side combine).  Phase two shuffles those states by key and merges them with
-``applyInPandas``.  A key therefore reaches its reducer as at most one small state
-per input partition, however many rows it has.
+map-side combine).  Phase two shuffles those states by key and merges each
+partition's keys in one ``mapInPandas`` call.  A key therefore reaches its
+reducer as at most one small state per input partition, however many rows it
+has.
 """
 
 from __future__ import annotations
@@ -52,15 +53,22 @@ def aggregate(df: DataFrame, keys: list[str], values: list[str], agg: MergeableA
             rows = [list(k) + [pickle.dumps(s)] for k, s in states.items()]
             yield pd.DataFrame(rows, columns=keys + ["_state"])
 
-    def merge_phase(pdf: pd.DataFrame) -> pd.DataFrame:
-        state = agg.merge([pickle.loads(b) for b in pdf["_state"]])
-        out = {k: [pdf[k].iloc[0]] for k in keys}
-        out.update({c: [v] for c, v in agg.finish(state).items()})
-        return pd.DataFrame(out)
+    def merge_phase(batches):
+        merged: dict = {}
+        for pdf in batches:
+            for *key, blob in zip(*[pdf[k] for k in keys], pdf["_state"]):
+                key = tuple(None if (isinstance(k, float) and k != k) else k for k in key)
+                merged.setdefault(key, []).append(pickle.loads(blob))
+        if merged:
+            out = []
+            for key, states in merged.items():
+                out.append({**dict(zip(keys, key)), **agg.finish(agg.merge(states))})
+            yield pd.DataFrame(out)
 
     partials = df.select(*cols).mapInPandas(partial_phase, state_schema)
     key_ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in key_fields)
-    return partials.groupBy(*[F.col(k) for k in keys]).applyInPandas(
+    # Every state of a key lands in one partition; one pandas call merges a partition.
+    return partials.repartition(*[F.col(k) for k in keys]).mapInPandas(
         merge_phase, f"{key_ddl}, {agg.output_schema}"
     )
 

@@ -35,6 +35,7 @@ from tessera.functions import (
 )
 from tessera.functions.stats import normal_two_sided
 from tessera.operators import approx as approx_ops
+from tessera.operators.iterate import checkpointed
 from tessera.operators.quantiles import ecdf, exact_quantiles
 from tessera.operators.udaf import aggregate, distinct_set_with_count
 from tessera.session import read_table, scratch_path
@@ -328,33 +329,46 @@ def neighbor_flows(records: DataFrame, stations: DataFrame) -> DataFrame:
     For station s, neighbour n and interval t (p the interval before):
     ``inflow = |present(n, p) ∩ present(s, t)|``,
     ``outflow = |present(s, p) ∩ present(n, t)|``.
-    Each presence row is expanded to the station's neighbours and looked up in the
-    presence table by (station, subscriber, interval) - an equi-join on a unique
-    key - so no subscriber's stations are paired with each other.
+
+    The presence table (one row per station, subscriber and interval) is
+    materialised once.  From it a lookup table marks, per (station, subscriber,
+    interval), whether the subscriber was present there one interval earlier or
+    one interval later.  Each presence row of s, expanded to s's neighbours n, is
+    joined to that lookup on the exact (n, subscriber, interval) key - one
+    equi-join on a unique key, so no subscriber's stations are ever paired with
+    each other - and yields the inflow at t and the outflow at t + 1.
     """
+    step = interval_step()
     summaries = interval_summaries(records)
     ranges = station_ranges(summaries)
     spans = presence_spans(summaries).join(ranges, "station_id")
-    pres = spans.select(
+    pres = checkpointed(spans.select(
         "station_id", "imsi",
-        F.explode(F.sequence("span_start", F.coalesce("span_end", "last_interval"), interval_step())).alias("t"),
-    )
+        F.explode(F.sequence("span_start", F.coalesce("span_end", "last_interval"), step)).alias("t"),
+    ))
     live = ranges.select("station_id")
     pairs = (neighbor_pairs(stations).join(live, "station_id", "left_semi")
              .join(live.select(F.col("station_id").alias("neighbor_id")), "neighbor_id", "left_semi"))
     # stations is a fixed reference table, so the neighbour pairs are bounded.
     pairs_b = F.broadcast(pairs)
-    expanded = pres.join(pairs_b, "station_id")
-    # Neighbour presence one interval earlier / later, keyed on the exact interval.
-    before = pres.select(F.col("station_id").alias("neighbor_id"), "imsi",
-                         (F.col("t") + interval_step()).alias("t"))
-    after = pres.select(F.col("station_id").alias("neighbor_id"), "imsi",
-                        (F.col("t") - interval_step()).alias("t"))
-    inflow = (expanded.join(before, ["neighbor_id", "imsi", "t"])
-              .groupBy("station_id", "neighbor_id", "t").agg(F.count("*").alias("inflow")))
-    outflow = (expanded.join(after, ["neighbor_id", "imsi", "t"])
-               .groupBy("station_id", "neighbor_id", (F.col("t") + interval_step()).alias("t"))
-               .agg(F.count("*").alias("outflow")))
+    marks = pres.select(
+        F.col("station_id").alias("neighbor_id"), "imsi",
+        F.explode(F.array(
+            F.struct((F.col("t") + step).alias("t"), F.lit(1).alias("before"), F.lit(0).alias("after")),
+            F.struct((F.col("t") - step).alias("t"), F.lit(0).alias("before"), F.lit(1).alias("after")),
+        )).alias("m"),
+    ).select("neighbor_id", "imsi", "m.*")
+    lookup = marks.groupBy("neighbor_id", "imsi", "t").agg(
+        F.max("before").alias("before"), F.max("after").alias("after"))
+    hits = pres.join(pairs_b, "station_id").join(lookup, ["neighbor_id", "imsi", "t"])
+    flows = hits.select(
+        "station_id", "neighbor_id",
+        F.explode(F.array(
+            F.struct(F.col("t").alias("t"), F.col("before").alias("inflow"), F.lit(0).alias("outflow")),
+            F.struct((F.col("t") + step).alias("t"), F.lit(0).alias("inflow"), F.col("after").alias("outflow")),
+        )).alias("f"),
+    ).select("station_id", "neighbor_id", "f.*").groupBy("station_id", "neighbor_id", "t").agg(
+        F.sum("inflow").alias("inflow"), F.sum("outflow").alias("outflow"))
 
     grid = (
         interval_grid(ranges).join(ranges, "station_id")
@@ -363,8 +377,7 @@ def neighbor_flows(records: DataFrame, stations: DataFrame) -> DataFrame:
         .join(pairs_b, "station_id")
     )
     return (
-        grid.join(inflow, ["station_id", "neighbor_id", "t"], "left")
-        .join(outflow, ["station_id", "neighbor_id", "t"], "left")
+        grid.join(flows, ["station_id", "neighbor_id", "t"], "left")
         .select("station_id", "neighbor_id", F.col("t").alias("interval_start"),
                 F.coalesce("inflow", F.lit(0)).cast("bigint").alias("inflow"),
                 F.coalesce("outflow", F.lit(0)).cast("bigint").alias("outflow"))

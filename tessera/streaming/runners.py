@@ -17,6 +17,7 @@ the same checkpoint folder resumes where the previous run stopped.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -115,15 +116,26 @@ def write_tick_folders(ticked: DataFrame, out: str, last: int, prefix: str = "vi
     rerun = [t for t, f in plan if f in existing]
     staging = f"{out}/_staging-{uuid.uuid4().hex[:12]}"
     fresh = ticked.where(~F.col("tick").isin(rerun)) if rerun else ticked
-    fresh.repartition("tick").write.partitionBy("tick").parquet(staging)
+    # Many write tasks: each tick becomes its own folder and file.
+    tasks = max(8, spark.sparkContext.defaultParallelism * 8)
+    fresh.repartition(tasks, "tick").write.partitionBy("tick").parquet(staging)
     staged = {n.split("=", 1)[1] for n in fs.list_names(staging) if n.startswith("tick=")}
     for tick, folder in plan:
-        target = f"{out}/{folder}"
         if folder in existing:
+            target = f"{out}/{folder}"
             ticked.where(F.col("tick") == tick).select(*data_cols).write.mode("overwrite").parquet(target)
-        elif str(tick) in staged:
-            fs.rename(f"{staging}/tick={tick}", target)
+
+    def place(item):
+        tick, folder = item
+        if folder in existing:
+            return
+        if str(tick) in staged:
+            fs.rename(f"{staging}/tick={tick}", f"{out}/{folder}")
         else:
-            fs.mkdirs(target)
+            fs.mkdirs(f"{out}/{folder}")
+
+    # Metadata calls only (no data passes the driver); a few in flight at once.
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        list(pool.map(place, plan))
     fs.delete(staging)
     return summary
