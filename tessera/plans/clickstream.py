@@ -24,6 +24,7 @@ from tessera.streaming.ticks import (
     running_totals,
     state_with_expiry,
     tick_grid,
+    tick_time_range,
     with_tick,
 )
 
@@ -263,10 +264,11 @@ def distinct_sketch(posts: DataFrame, lg_k: int = 12) -> DataFrame:
     """
     per_tick = posts.groupBy("tick").agg(
         F.hll_sketch_agg("user_id", lg_k).alias("sk"), F.countDistinct("user_id").alias("exact_users"))
-    overall_sketch = per_tick.agg(F.hll_union_agg("sk").alias("sk"))
-    overall_exact = posts.agg(F.countDistinct("user_id").alias("exact_users"))
+    overall_sketch = per_tick.agg(F.hll_union_agg("sk").alias("sk"), F.lit(0).alias("_one"))
+    overall_exact = posts.agg(F.countDistinct("user_id").alias("exact_users"), F.lit(0).alias("_one"))
     ticks = per_tick.select("tick", F.hll_sketch_estimate("sk").alias("approx_users"), "exact_users")
-    overall = overall_sketch.join(overall_exact, how="inner").select(
+    # Both sides are single-row aggregates.
+    overall = overall_sketch.join(overall_exact, "_one").select(
         F.lit(None).cast("bigint").alias("tick"), F.hll_sketch_estimate("sk").alias("approx_users"),
         "exact_users")
     return ticks.unionByName(overall).select("tick", F.col("approx_users").cast("bigint").alias("approx_users"),
@@ -367,7 +369,8 @@ def union_job(spark, folder):
 
 
 def slice_job(spark, folder):
-    return slice_ticks(ticked_views(spark, folder), 60, 120)
+    views = read_table(spark, folder, "page_views").where(tick_time_range("arrival_time", 60, 120))
+    return slice_ticks(with_tick(views, "arrival_time"), 60, 120)
 
 
 def watchlist_job(spark, folder):

@@ -64,7 +64,9 @@ def ingest(spark: SparkSession, landing: str, table: str, quarantine: str, check
     """Append valid page views to ``table`` (partitioned by ``view_date``) and the
     rest to ``quarantine``; returns the table as stored so far."""
     src = read_landing(spark, landing, PAGE_VIEW_SCHEMA, files_per_batch)
-    valid = valid_page_views(src).withColumn("view_date", F.to_date("view_time"))
+    # UTC calendar date, independent of the session time zone.
+    utc_date = F.date_from_unix_date(F.floor(F.unix_seconds("view_time") / 86400).cast("int"))
+    valid = valid_page_views(src).withColumn("view_date", utc_date)
     invalid = src.where(~F.coalesce(F.col("user_id").isNotNull() & F.col("status").between(100, 599),
                                     F.lit(False)))
     q1 = (valid.writeStream.format("parquet").partitionBy("view_date").option("path", table)

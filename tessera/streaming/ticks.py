@@ -42,6 +42,15 @@ def with_tick(df: DataFrame, time_col: str, origin: dt.datetime = DEFAULT_ORIGIN
     )
 
 
+def tick_time_range(time_col: str, first: int, last: int, origin: dt.datetime = DEFAULT_ORIGIN,
+                    tick_seconds: int = DEFAULT_TICK_SECONDS) -> Column:
+    """Filter on the raw time column selecting ticks ``first..last``; being a plain
+    comparison with literals, it reaches the file scan (row-group skipping)."""
+    lo = origin + dt.timedelta(seconds=(first - 1) * tick_seconds)
+    hi = origin + dt.timedelta(seconds=last * tick_seconds)
+    return (F.col(time_col) >= F.lit(lo)) & (F.col(time_col) < F.lit(hi))
+
+
 def tick_end_millis(tick: Column, origin: dt.datetime = DEFAULT_ORIGIN,
                     tick_seconds: int = DEFAULT_TICK_SECONDS) -> Column:
     """Epoch milliseconds of the end of a tick."""
