@@ -264,13 +264,13 @@ def distinct_sketch(posts: DataFrame, lg_k: int = 12) -> DataFrame:
     """
     per_tick = posts.groupBy("tick").agg(
         F.hll_sketch_agg("user_id", lg_k).alias("sk"), F.countDistinct("user_id").alias("exact_users"))
-    overall_sketch = per_tick.agg(F.hll_union_agg("sk").alias("sk"), F.lit(0).alias("_one"))
-    overall_exact = posts.agg(F.countDistinct("user_id").alias("exact_users"), F.lit(0).alias("_one"))
+    sketch_row = per_tick.agg(F.hll_union_agg("sk").alias("sk"), F.lit(None).cast("bigint").alias("exact_users"))
+    exact_row = posts.agg(F.lit(None).cast("binary").alias("sk"), F.countDistinct("user_id").alias("exact_users"))
+    # Two single-row aggregates combined into one row.
+    overall = sketch_row.unionByName(exact_row).agg(
+        F.first("sk", ignorenulls=True).alias("sk"), F.max("exact_users").alias("exact_users")).select(
+        F.lit(None).cast("bigint").alias("tick"), F.hll_sketch_estimate("sk").alias("approx_users"), "exact_users")
     ticks = per_tick.select("tick", F.hll_sketch_estimate("sk").alias("approx_users"), "exact_users")
-    # Both sides are single-row aggregates.
-    overall = overall_sketch.join(overall_exact, "_one").select(
-        F.lit(None).cast("bigint").alias("tick"), F.hll_sketch_estimate("sk").alias("approx_users"),
-        "exact_users")
     return ticks.unionByName(overall).select("tick", F.col("approx_users").cast("bigint").alias("approx_users"),
                                              F.col("exact_users").cast("bigint").alias("exact_users"))
 

@@ -2,8 +2,8 @@
 
 Words are maximal runs of characters other than space and newline, with
 punctuation attached.  All counting is a map-side combined ``groupBy``; top-k
-lists use ``row_number`` filters that Spark turns into per-partition group limits,
-so no task ever holds the whole vocabulary.
+lists are distributed top-k selections (``orderBy().limit(k)``), so no task ever
+holds the whole vocabulary.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import uniform, words
+from tessera.operators.iterate import checkpointed
 from tessera.session import read_table
 
 # Sampling rates and list sizes of the top-k error sweep.
@@ -37,9 +38,15 @@ def word_count(documents: DataFrame) -> DataFrame:
     )
 
 
-def _ranked(counts: DataFrame, k: int, partition_cols=()) -> DataFrame:
-    w = Window.partitionBy(*partition_cols).orderBy(F.desc("n"), F.asc("word"))
-    return counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+def _ranked(counts: DataFrame, k: int) -> DataFrame:
+    """The ``k`` largest counts, ties by word, with their rank.
+
+    ``orderBy(...).limit(k)`` is a distributed top-k (each partition keeps its own
+    best ``k`` before the merge), so only ``k`` rows ever meet in one task.
+    """
+    order = [F.desc("n"), F.asc("word")]
+    top = counts.orderBy(*order).limit(k)
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
 def top_words(documents: DataFrame, k: int = 10) -> DataFrame:
@@ -92,21 +99,17 @@ def sampling_sweep(documents: DataFrame, ks=SWEEP_KS, rates=SWEEP_RATES, seed: i
             aggs.append(F.count("*").alias(f"n_{i}"))
         else:
             aggs.append(F.count_if(uniform(seed + i, "doc_id", "position") < F.lit(r)).alias(f"n_{i}"))
-    per_word = occ.groupBy("word").agg(*aggs)
+    per_word = checkpointed(occ.groupBy("word").agg(*aggs))
 
     exact = _ranked(per_word.select("word", F.col("n_exact").alias("n")), kmax).select(
         "word", F.col("rank").alias("exact_rank")
     )
-    stacked = per_word.select(
-        "word",
-        F.inline(
-            F.array(*[
-                F.struct(F.lit(i).alias("rate_index"), F.col(f"n_{i}").alias("n"))
-                for i in range(len(rates))
-            ])
-        ),
-    ).where(F.col("n") > 0)
-    sampled = _ranked(stacked, kmax, ["rate_index"]).select("rate_index", "word", F.col("rank").alias("sampled_rank"))
+    # One distributed top-k per rate over the same per-word counts (computed once).
+    sampled = None
+    for i in range(len(rates)):
+        top = _ranked(per_word.select("word", F.col(f"n_{i}").alias("n")).where(F.col("n") > 0), kmax).select(
+            F.lit(i).alias("rate_index"), "word", F.col("rank").alias("sampled_rank"))
+        sampled = top if sampled is None else sampled.unionByName(top)
 
     ks_sorted = sorted(ks)
     ks_array = F.array(*[F.lit(k) for k in ks_sorted])
