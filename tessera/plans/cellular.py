@@ -23,6 +23,7 @@ subscriber only adds rows to windows bounded by the number of intervals.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,7 +36,6 @@ from tessera.functions import (
 )
 from tessera.functions.stats import normal_two_sided
 from tessera.operators import approx as approx_ops
-from tessera.operators.iterate import checkpointed
 from tessera.operators.quantiles import ecdf, exact_quantiles
 from tessera.operators.udaf import aggregate, distinct_set_with_count
 from tessera.session import read_table, scratch_path
@@ -330,10 +330,10 @@ def neighbor_flows(records: DataFrame, stations: DataFrame) -> DataFrame:
     ``inflow = |present(n, p) ∩ present(s, t)|``,
     ``outflow = |present(s, p) ∩ present(n, t)|``.
 
-    The presence table (one row per station, subscriber and interval) is
-    materialised once.  From it a lookup table marks, per (station, subscriber,
-    interval), whether the subscriber was present there one interval earlier or
-    one interval later.  Each presence row of s, expanded to s's neighbours n, is
+    The presence table (one row per station, subscriber and interval) is kept in
+    memory once.  From it a mark table records, per (station, subscriber,
+    interval), that the subscriber was present there one interval earlier or one
+    interval later (at most one mark of each kind per key).  Each presence row of s, expanded to s's neighbours n, is
     joined to that lookup on the exact (n, subscriber, interval) key - one
     equi-join on a unique key, so no subscriber's stations are ever paired with
     each other - and yields the inflow at t and the outflow at t + 1.
@@ -342,10 +342,10 @@ def neighbor_flows(records: DataFrame, stations: DataFrame) -> DataFrame:
     summaries = interval_summaries(records)
     ranges = station_ranges(summaries)
     spans = presence_spans(summaries).join(ranges, "station_id")
-    pres = checkpointed(spans.select(
+    pres = spans.select(
         "station_id", "imsi",
         F.explode(F.sequence("span_start", F.coalesce("span_end", "last_interval"), step)).alias("t"),
-    ))
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     live = ranges.select("station_id")
     pairs = (neighbor_pairs(stations).join(live, "station_id", "left_semi")
              .join(live.select(F.col("station_id").alias("neighbor_id")), "neighbor_id", "left_semi"))
@@ -358,9 +358,8 @@ def neighbor_flows(records: DataFrame, stations: DataFrame) -> DataFrame:
             F.struct((F.col("t") - step).alias("t"), F.lit(0).alias("before"), F.lit(1).alias("after")),
         )).alias("m"),
     ).select("neighbor_id", "imsi", "m.*")
-    lookup = marks.groupBy("neighbor_id", "imsi", "t").agg(
-        F.max("before").alias("before"), F.max("after").alias("after"))
-    hits = pres.join(pairs_b, "station_id").join(lookup, ["neighbor_id", "imsi", "t"])
+    # (neighbour, subscriber, interval) has at most one mark of each kind.
+    hits = pres.join(pairs_b, "station_id").join(marks, ["neighbor_id", "imsi", "t"])
     flows = hits.select(
         "station_id", "neighbor_id",
         F.explode(F.array(
