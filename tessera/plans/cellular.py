@@ -39,7 +39,7 @@ from tessera.operators import approx as approx_ops
 from tessera.operators.quantiles import ecdf, exact_quantiles
 from tessera.operators.udaf import aggregate, distinct_set_with_count
 from tessera.session import read_table, scratch_path
-from tessera.sources.records import file_times, parse_records, station_census
+from tessera.sources.records import file_times, parse_records, station_census, write_records_by_day
 
 
 
@@ -389,9 +389,17 @@ def _records(spark, folder):
     return read_table(spark, folder, "call_records")
 
 
+def ingest(lines: DataFrame, out: str) -> DataFrame:
+    """Parse raw lines, store the typed records partitioned by file day and the
+    malformed lines in a quarantine; returns the stored records."""
+    good, bad = parse_records(lines)
+    write_records_by_day(good, f"{out}/records")
+    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
+    return lines.sparkSession.read.parquet(f"{out}/records").drop("file_day")
+
+
 def ingest_job(spark: SparkSession, folder: str) -> DataFrame:
-    good, _bad = parse_records(read_table(spark, folder, "call_lines"))
-    return good
+    return ingest(read_table(spark, folder, "call_lines"), scratch_path(spark, "call-records-ingest"))
 
 
 def station_census_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.session import read_table
+from tessera.session import read_table, scratch_path
 
 # Leading fields of a combined-format access-log line.
 LOG_PATTERN = r'^([0-9.]+) (\S+) (\S+) \[([^\]]*)\] "(.*?)" ([0-9]{3}) ([0-9]+|-) "(.*?)" "(.*?)"'
@@ -53,7 +53,8 @@ def usage(lines: DataFrame) -> DataFrame:
 
 
 def log_parse_job(spark: SparkSession, folder: str) -> DataFrame:
-    parsed, _bad = parse_log(read_table(spark, folder, "access_log"))
+    parsed, bad = parse_log(read_table(spark, folder, "access_log"))
+    bad.write.mode("overwrite").parquet(scratch_path(spark, "access-log-quarantine"))
     return parsed
 
 

@@ -99,3 +99,30 @@ def test_sketches_stay_within_their_bounds(spark, data_dir):
     for r in hh.where("method = 'sketch'").collect():
         true = truth[(r["tick"], r["user_id"])]
         assert true <= r["count"] <= true + 0.01 * sizes[r["tick"]]
+
+
+def test_ingest_reads_gzip_files_with_names_and_quarantines(spark, scratch):
+    import gzip
+
+    from tessera.plans.cellular import ingest
+    from tessera.sources.records import read_text_with_names
+
+    good = ";".join(["x"] * 6 + ["16", "1772424000000"] + [""] * 9 + ["001010000000001"] + ["", ""]
+                    + ["001:001:0a1f3:01"] + [""] * 123)
+    assert len(good.split(";")) == 144
+    folder = f"{scratch}/raw"
+    os.makedirs(folder)
+    # Made-up record lines: one good line ending in a carriage return, one cut short, one blank.
+    with gzip.open(f"{folder}/2026-03-02.00-15.-0400.MMEpcmd.gz", "wt") as f:
+        f.write(good + "\r\n" + "1;2;3\n" + "\n")
+    lines = read_text_with_names(spark, folder)
+    out = ingest(lines, f"{scratch}/out")
+    rows = out.collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert (r["file_name"], r["proc_id"], r["imsi"], r["cur_cell"]) == (
+        "2026-03-02.00-15.-0400.MMEpcmd.gz", 16, "001010000000001", "001:001:0a1f3:01")
+    assert r["dl_res_bler"] is None
+    assert spark.read.parquet(f"{scratch}/out/quarantine").count() == 2
+    assert os.listdir(f"{scratch}/out/records") and any(
+        n.startswith("file_day=2026-03-02") for n in os.listdir(f"{scratch}/out/records"))
