@@ -543,7 +543,10 @@ def validate_labels_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def linear_regression_job(spark: SparkSession, folder: str) -> DataFrame:
-    return linear_regression(_points(spark, folder))[0]
+    coefficients, history = linear_regression(_points(spark, folder))
+    spark.createDataFrame(list(enumerate(history, start=1)), "round int, loss double").write.mode(
+        "overwrite").parquet(scratch_path(spark, "linear-regression-loss"))
+    return coefficients
 
 
 def ridge_job(spark: SparkSession, folder: str) -> DataFrame:
