@@ -139,7 +139,7 @@ def _gd_least_squares(g, b, yy, n, w0, step, iters, update):
         eta = step / math.sqrt(t)
         grad = (g @ w - b) / n
         w = update(w - eta * grad, eta)
-        history.append(0.5 * (w @ g @ w - 2 * w @ b + yy) / n)
+        history.append(float(0.5 * (w @ g @ w - 2 * w @ b + yy) / n))
     return w, history
 
 
