@@ -20,6 +20,7 @@ from tessera.streaming.ticks import (
     counts_per_tick_with_zeros,
     expand_to_windows,
     last_tick,
+    partial_counts,
     round_up,
     running_totals,
     state_with_expiry,
@@ -47,11 +48,14 @@ def tick_counts(views: DataFrame) -> DataFrame:
 
 
 def reduce_by_key(views: DataFrame) -> DataFrame:
-    """Per tick and user (null is a key): views, non-200 views and distinct urls."""
+    """Per tick and user (null is a key): views, non-200 views and distinct urls.
+
+    The distinct count is the size of the per-(tick, user) url set, which streaming
+    aggregations support (distinct aggregates are not)."""
     return views.groupBy("tick", "user_id").agg(
         F.count("*").alias("views"),
         F.count_if(F.col("status") != 200).alias("errors"),
-        F.countDistinct("url").alias("urls"),
+        F.size(F.collect_set("url")).cast("bigint").alias("urls"),
     )
 
 
@@ -125,8 +129,9 @@ def window_count(views: DataFrame, width: int = 10, slide: int = 2) -> DataFrame
         "window_end_tick", F.coalesce("views", F.lit(0)).cast("bigint").alias("views"))
 
 
-def window_counts_by(views: DataFrame, key: str, width: int, slide: int, last: int) -> DataFrame:
-    per_tick = views.groupBy("tick", key).agg(F.count("*").alias("c"))
+def window_counts_by(views: DataFrame, key: str, width: int, slide: int, last: int | None) -> DataFrame:
+    """Rows per window and key (stored tables and live streams alike)."""
+    per_tick = partial_counts(views, [key])
     return expand_to_windows(per_tick, width, slide, last).groupBy("window_end_tick", key).agg(
         F.sum("c").cast("bigint").alias("views"))
 

@@ -98,6 +98,19 @@ def expand_to_windows(partials: DataFrame, width: int, slide: int, last: int | N
     return out
 
 
+def partial_counts(df: DataFrame, keys: list[str], name: str = "c") -> DataFrame:
+    """Per-tick partial counts to be copied into windows.
+
+    On a stored table rows are counted per (tick, keys) first, so windows copy
+    counts, not rows.  A streaming query allows one stateful aggregation only, so
+    on a live stream each row enters the windows as a count of one and the
+    window aggregation is the single state.
+    """
+    if df.isStreaming:
+        return df.select("tick", *keys, F.lit(1).cast("bigint").alias(name))
+    return df.groupBy("tick", *keys).agg(F.count("*").alias(name))
+
+
 def counts_per_tick_with_zeros(ticked: DataFrame, last: int, name: str = "views") -> DataFrame:
     """Rows per tick for every tick 1..T, zeros included."""
     counts = ticked.groupBy("tick").agg(F.count("*").alias(name))

@@ -126,3 +126,18 @@ def test_ingest_reads_gzip_files_with_names_and_quarantines(spark, scratch):
     assert spark.read.parquet(f"{scratch}/out/quarantine").count() == 2
     assert os.listdir(f"{scratch}/out/records") and any(
         n.startswith("file_day=2026-03-02") for n in os.listdir(f"{scratch}/out/records"))
+
+
+def test_tick_reports_run_unchanged_on_a_live_stream(spark, data_dir, scratch):
+    views = with_tick(spark.read.parquet(f"{_sf(data_dir)}/page_views.parquet"), "arrival_time")
+    land = f"{scratch}/live"
+    views.drop("tick").repartition(4).write.parquet(land)
+    live = with_tick(read_landing(spark, land, PAGE_VIEW_SCHEMA, files_per_batch=1), "arrival_time")
+    out = run_stateful(live, clickstream.reduce_by_key, f"{scratch}/reduced", f"{scratch}/ck-reduced")
+    assert bag(out.collect()) == bag(clickstream.reduce_by_key(views).collect())
+    per_url = run_stateful(live, lambda s: clickstream.window_counts_by(s, "url", 10, 2, None),
+                           f"{scratch}/windows", f"{scratch}/ck-windows")
+    last = last_tick(views)
+    want = clickstream.window_counts_by(views, "url", 10, 2, None).where(
+        F.col("window_end_tick") <= -(-last // 2) * 2)
+    assert bag(per_url.where(F.col("window_end_tick") <= -(-last // 2) * 2).collect()) == bag(want.collect())
