@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tessera.plans.clickstream import ticked_views, word_totals
 from tessera.session import read_table, scratch_path
 from tessera.streaming.load_chunks import incremental_load
-from tessera.streaming.runners import POST_SCHEMA, run_stateful, write_tick_folders
+from tessera.streaming.runners import PAGE_VIEW_SCHEMA, POST_SCHEMA, run_stateful, write_tick_folders
+from tessera.streaming.state import run_running_count, snapshots_from_changes
 from tessera.streaming.ticks import last_tick, with_tick
 
 # Intervals per chunk of the registered incremental-load run (one day of files).
@@ -27,6 +28,19 @@ def live_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
     return live_word_count(spark, f"{folder.rstrip('/')}/posts.parquet", scratch_path(spark, "live-word-count"))
 
 
+def running_state_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Running view count per url with the count kept in streaming state; every
+    known url is reported at every tick."""
+    path = f"{folder.rstrip('/')}/page_views.parquet"
+    base, name = path.rsplit("/", 1)
+    stream = with_tick(spark.readStream.schema(PAGE_VIEW_SCHEMA).option("pathGlobFilter", name).parquet(base),
+                       "arrival_time")
+    changes = run_running_count(stream, "url", scratch_path(spark, "url-running-count"))
+    last = last_tick(read_table(spark, folder, "page_views").select(
+        F.col("arrival_time")).transform(lambda d: with_tick(d, "arrival_time")))
+    return snapshots_from_changes(changes, "url", last).select("tick", "url", "total")
+
+
 def file_sink_job(spark: SparkSession, folder: str) -> DataFrame:
     views = ticked_views(spark, folder)
     return write_tick_folders(views, scratch_path(spark, "view-ticks"), last_tick(views))

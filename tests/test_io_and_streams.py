@@ -141,3 +141,12 @@ def test_tick_reports_run_unchanged_on_a_live_stream(spark, data_dir, scratch):
     want = clickstream.window_counts_by(views, "url", 10, 2, None).where(
         F.col("window_end_tick") <= -(-last // 2) * 2)
     assert bag(per_url.where(F.col("window_end_tick") <= -(-last // 2) * 2).collect()) == bag(want.collect())
+
+
+def test_running_state_kept_in_streaming_state_equals_batch(spark, data_dir):
+    from tessera.plans import stream_jobs
+
+    folder = _sf(data_dir)
+    live = stream_jobs.running_state_job(spark, folder)
+    batch = clickstream.running_state_job(spark, folder)
+    assert live.exceptAll(batch).count() == 0 and batch.exceptAll(live).count() == 0
