@@ -188,8 +188,14 @@ def lasso(points: DataFrame, reg: float = 1.0, step: float = 1.0, iters: int = 1
 
 # ----------------------------------------------------------------- classifiers
 
-def _per_round_gd(rows: DataFrame, row_grad, update, w0, step: float, iters: int) -> np.ndarray:
-    """Full-batch descent with one aggregation per round over the cached rows."""
+def _per_round_gd(rows: DataFrame, row_grad, update, w0, step: float, iters: int,
+                  fraction: float = 1.0) -> np.ndarray:
+    """Gradient descent with one aggregation per round over the cached rows.
+
+    With ``fraction < 1`` round ``t`` uses the rows whose hash draw with seed
+    ``42 + t`` falls below ``fraction`` and divides the summed gradient by
+    ``n·fraction`` (mini-batch SGD); with 1 it is full-batch descent.
+    """
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     n = rows.count()
     w = np.array(w0, dtype=float)
@@ -197,8 +203,10 @@ def _per_round_gd(rows: DataFrame, row_grad, update, w0, step: float, iters: int
     try:
         for t in range(1, iters + 1):
             coef = row_grad(w)
+            if fraction < 1.0:
+                coef = F.when(uniform(42 + t, "point_id") < F.lit(fraction), coef).otherwise(F.lit(0.0))
             sums = rows.agg(*[F.sum(coef * x).alias(f"g{i}") for i, x in enumerate(xs)]).head()
-            grad = np.array([sums[f"g{i}"] or 0.0 for i in range(len(xs))]) / n
+            grad = np.array([sums[f"g{i}"] or 0.0 for i in range(len(xs))]) / (n * fraction)
             eta = step / math.sqrt(t)
             w = update(w - eta * grad, eta)
     finally:
@@ -206,14 +214,15 @@ def _per_round_gd(rows: DataFrame, row_grad, update, w0, step: float, iters: int
     return w
 
 
-def logistic(points: DataFrame, step: float = 0.1, iters: int = 100, on_invalid: str = "raise") -> DataFrame:
+def logistic(points: DataFrame, step: float = 0.1, iters: int = 100, on_invalid: str = "raise",
+             fraction: float = 1.0) -> DataFrame:
     """Unregularised logistic regression on 0/1 labels, with an intercept."""
     rows = classifier_rows(points, on_invalid)
 
     def coef(w):
         return F.lit(1.0) / (F.lit(1.0) + F.exp(-_dot(w, FEATURES))) - F.col("label")
 
-    w = _per_round_gd(rows, coef, lambda v, eta: v, np.ones(DIM + 1), step, iters)
+    w = _per_round_gd(rows, coef, lambda v, eta: v, np.ones(DIM + 1), step, iters, fraction)
     z = _dot(w, FEATURES)
     # Mean log-loss, written stably as log(1 + e^z) − y·z.
     softplus = F.greatest(z, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z)))
@@ -222,7 +231,7 @@ def logistic(points: DataFrame, step: float = 0.1, iters: int = 100, on_invalid:
 
 
 def svm(points: DataFrame, reg: float = 1.0, step: float = 1.0, iters: int = 100,
-        on_invalid: str = "raise") -> DataFrame:
+        on_invalid: str = "raise", fraction: float = 1.0) -> DataFrame:
     """Hinge loss on ``s = 2y − 1`` with an L2 step ``v/(1 + 2η_tλ)`` that also
     shrinks the intercept."""
     rows = classifier_rows(points, on_invalid)
@@ -231,7 +240,8 @@ def svm(points: DataFrame, reg: float = 1.0, step: float = 1.0, iters: int = 100
     def coef(w):
         return F.when(s * _dot(w, FEATURES) < 1.0, -s).otherwise(F.lit(0.0))
 
-    w = _per_round_gd(rows, coef, lambda v, eta: v / (1.0 + 2.0 * eta * reg), np.ones(DIM + 1), step, iters)
+    w = _per_round_gd(rows, coef, lambda v, eta: v / (1.0 + 2.0 * eta * reg), np.ones(DIM + 1), step, iters,
+                      fraction)
     loss = rows.agg(F.avg(F.greatest(F.lit(0.0), F.lit(1.0) - s * _dot(w, FEATURES)))).head()[0]
     return _coefficient_rows(points.sparkSession, ["intercept", *[f"w{i}" for i in range(DIM)]], w, loss)
 

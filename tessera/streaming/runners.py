@@ -55,6 +55,26 @@ def read_landing(spark: SparkSession, landing: str, schema: T.StructType, files_
     return r.parquet(landing)
 
 
+def read_kafka(spark: SparkSession, servers: str, topic: str) -> DataFrame:
+    """Messages of a Kafka topic as a stream (needs the Spark Kafka connector)."""
+    return (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+            .option("subscribe", topic).load().select(F.col("value").cast("string").alias("value"),
+                                                      F.col("timestamp").alias("arrival_time")))
+
+
+def decode_page_views(messages: DataFrame, column: str = "value") -> DataFrame:
+    """Decode tab-separated page-view messages ``url, status, zip, user`` (from a
+    connector or a socket) into typed columns; malformed fields become null."""
+    parts = F.split(F.col(column), "\t", -1)
+    return messages.select(
+        "*",
+        F.get(parts, 0).alias("url"),
+        F.get(parts, 1).try_cast("int").alias("status"),
+        F.get(parts, 2).try_cast("int").alias("zip_code"),
+        F.get(parts, 3).try_cast("bigint").alias("user_id"),
+    ).drop(column)
+
+
 def valid_page_views(df: DataFrame) -> DataFrame:
     return df.where(F.col("user_id").isNotNull() & F.col("status").between(100, 599))
 

@@ -150,3 +150,12 @@ def test_running_state_kept_in_streaming_state_equals_batch(spark, data_dir):
     live = stream_jobs.running_state_job(spark, folder)
     batch = clickstream.running_state_job(spark, folder)
     assert live.exceptAll(batch).count() == 0 and batch.exceptAll(live).count() == 0
+
+
+def test_connector_messages_decode_to_typed_views(spark):
+    from tessera.streaming.runners import decode_page_views
+
+    # Made-up page-view messages: a good one, one with a bad status, one cut short.
+    msgs = spark.createDataFrame([("/a\t200\t12345\t7",), ("/b\tx\t0\t8",), ("/c",)], "value string")
+    got = sorted(map(tuple, decode_page_views(msgs).collect()), key=repr)
+    assert got == sorted([("/a", 200, 12345, 7), ("/b", None, 0, 8), ("/c", None, None, None)], key=repr)

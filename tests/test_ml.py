@@ -148,3 +148,11 @@ def test_implicit_als_matches_dense_model(spark, data_dir):
     pairs = ml.als_predict(rated, iu, ip).collect()
     rmse = math.sqrt(np.mean([(x["prediction"] - 1.0) ** 2 for x in pairs]))
     assert abs(rmse - _dense_implicit_rmse([tuple(r) for r in summed])) <= 0.02
+
+
+def test_mini_batch_rounds_use_seeded_samples(spark, data_dir):
+    pts = _points(spark, data_dir)
+    a = _coefs(ml.logistic(pts, iters=5, on_invalid="drop", fraction=0.5))
+    b = _coefs(ml.logistic(pts, iters=5, on_invalid="drop", fraction=0.5))
+    full = _coefs(ml.logistic(pts, iters=5, on_invalid="drop"))
+    assert a == b and a != full
