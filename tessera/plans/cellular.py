@@ -86,7 +86,7 @@ def handover_matrix(records: DataFrame) -> DataFrame:
 def link_distance(records: DataFrame, stations: DataFrame, radius_km: float = 6367.0) -> DataFrame:
     """Great-circle length of every observed handover link.
 
-    ``stations`` is a fixed reference table (one row per station, it does not grow
+    ``stations`` is a fixed lookup table (one row per station, it does not grow
     with the records), so it is broadcast to both lookups.
     """
     coords = F.broadcast(stations.select("station_id", "lat_rad", "lon_rad"))
@@ -349,7 +349,7 @@ def neighbor_flows(records: DataFrame, stations: DataFrame) -> DataFrame:
     live = ranges.select("station_id")
     pairs = (neighbor_pairs(stations).join(live, "station_id", "left_semi")
              .join(live.select(F.col("station_id").alias("neighbor_id")), "neighbor_id", "left_semi"))
-    # stations is a fixed reference table, so the neighbour pairs are bounded.
+    # stations is a fixed lookup table, so the neighbour pairs are bounded.
     pairs_b = F.broadcast(pairs)
     marks = pres.select(
         F.col("station_id").alias("neighbor_id"), "imsi",
