@@ -114,8 +114,9 @@ def test_full_batch_logistic_replays(spark, data_dir):
     x = np.array([r["features"] for r in rows])
     y = np.array([2 * r["label"] - 1 for r in rows])
     w = np.zeros(8)
-    for _ in range(5):
-        m = y * (x @ w)
-        w = w - ((1 / (1 + np.exp(-m)) - 1) * y) @ x
+    with np.errstate(over="ignore"):  # exp of large margins saturates to 0 or 1
+        for _ in range(5):
+            m = y * (x @ w)
+            w = w - ((1 / (1 + np.exp(-m)) - 1) * y) @ x
     got = {r["name"]: r["value"] for r in ml.logistic_full_batch(pts, on_invalid="drop").collect()}
     assert all(abs(got[f"w{i}"] - w[i]) <= 1e-6 * max(1.0, abs(w[i])) for i in range(8))
