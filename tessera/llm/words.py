@@ -22,6 +22,9 @@ _INVERSE = np.uint64(pow(int(_FACTOR), -1, 1 << 64))
 #: One random 64-bit number for each byte value.
 _BYTE_CODES = np.random.default_rng(20_231).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
+#: For every byte, itself, a lower-case letter, or a space for punctuation.
+_PLAIN = np.array([ord(chr(b).lower()) if chr(b).isalnum() or b < 32 else 32 for b in range(128)] + [*range(128, 256)], np.uint8)
+
 
 @dataclass
 class Words:
@@ -57,6 +60,16 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def plain_words(column: pa.Array) -> Words:
+    """The words of a text column in lower case, with ASCII punctuation as white space."""
+    return find_words(_translated(column, _PLAIN))
+
+
+def _translated(column: pa.Array, table: np.ndarray) -> pa.Array:
+    data, offsets = text_buffers(column)
+    return pa.LargeStringArray.from_buffers(len(column), pa.py_buffer(offsets), pa.py_buffer(table[data]))
+
+
 def find_words(column: pa.Array) -> Words:
     """All words of a text column without nulls."""
     data, offsets = text_buffers(column)
