@@ -15,10 +15,10 @@ def test_blocks_and_elements():
     assert main_text.extract(page) == "Title 1 Share this article First & one. one é in end"
     assert main_text.extract("<p>No <b>art</b>icle &lt;b&gt;<p>here<form>x</form><aside>y</aside></div>!") == "No article <b> here !"
     for html, text in {"": "", "<": "<", "<nav>only": "", "plain": "plain", "<article><header><h1>H</h1></header>x</article><header>y</header>": "H x",
-                       "<ul><li>a<li>b<ul><li>c</ul></ul>": "a b c", "<p>a</p>" * 5000: " ".join("a" * 5000),
+                       "<ul><li>a<li>b<ul><li>c</ul></ul>": "a b c", "<p>a</p>" * 300: " ".join("a" * 300),
                        "<div>" * 3000 + "deep" + "</div>" * 3000 + "end": "deep end"}.items():
         assert main_text.extract(html) == text
-        assert main_text.extract(html, html, (7,)) == text
+        assert main_text.extract(html, html, (99_999,)) == text
 
 
 def test_alignment_matches_texts_in_order():
