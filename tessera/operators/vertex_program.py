@@ -11,11 +11,11 @@ State is a vertex table ``id, <value columns>, active`` and a message table
 3. every vertex - active or not - is left-joined with its combined messages
    (messages to unknown ids are dropped) and ``compute`` returns the new vertex
    table and the messages to send;
-4. the loop stops once no vertex is active and no message was sent, or after
-   ``max_supersteps``.
+4. the loop stops once no vertex is active and no message was sent.  A program
+   that has not ended after ``max_supersteps``, if given, is an error.
 
-Vertex and message tables are checkpointed to the shared folder every few
-supersteps, bounding plan size and recovery work.
+Each superstep's joined table is checkpointed to the shared folder; vertices and
+messages both follow from it, so nothing is computed twice and plans stay small.
 """
 
 from __future__ import annotations
@@ -31,19 +31,17 @@ Compute = Callable[[DataFrame, int, Any], "tuple[DataFrame, DataFrame]"]
 
 
 def run(vertices: DataFrame, messages: DataFrame, compute: Compute, combiner: Callable[[Column], Column] | None = None,
-        aggregator: Column | None = None, max_supersteps: int = 50,
-        checkpoint_every: int = 1) -> tuple[DataFrame, int]:
+        aggregator: Column | None = None, max_supersteps: int | None = None) -> tuple[DataFrame, int]:
     """Run supersteps from 0; returns the final vertex table and the superstep count."""
     step = 0
-    while step < max_supersteps:
+    while True:
         agg_value = vertices.agg(aggregator.alias("a")).head()["a"] if aggregator is not None else None
         msg_col = combiner(F.col("msg")) if combiner is not None else F.collect_list("msg")
         combined = messages.groupBy("dst").agg(msg_col.alias("msgs"))
-        joined = vertices.join(combined, vertices["id"] == combined["dst"], "left").drop("dst")
+        joined = checkpointed(vertices.join(combined, vertices["id"] == combined["dst"], "left").drop("dst"))
         vertices, messages = compute(joined, step, agg_value)
         step += 1
-        if step % checkpoint_every == 0:
-            vertices, messages = checkpointed(vertices), checkpointed(messages)
         if vertices.where(F.col("active")).isEmpty() and messages.isEmpty():
-            break
-    return vertices, step
+            return vertices, step
+        if step == max_supersteps:
+            raise RuntimeError(f"the vertex program has not ended after {step} supersteps")

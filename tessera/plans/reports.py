@@ -79,7 +79,10 @@ def top_posters_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sample_bernoulli_job(spark: SparkSession, folder: str) -> DataFrame:
-    return sampling.bernoulli(read_table(spark, folder, "page_views"), 0.01, seed=11)
+    # A row's place in its file identifies it, however Spark splits the file.
+    views = read_table(spark, folder, "page_views").select(
+        "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    return sampling.bernoulli(views, 0.01, seed=11, id_cols=["_file", "_row"]).drop("_file", "_row")
 
 
 def sample_poisson_job(spark: SparkSession, folder: str) -> DataFrame:
