@@ -37,9 +37,10 @@ from tessera.session import read_table
 #: Seed of the shingle hashes (XXH64).
 HASH_SEED = 42
 #: Reference fingerprints, fixed at random.
-PIVOTS = [int(x) for x in np.random.default_rng(64).integers(-(1 << 63), 1 << 63, 12, dtype=np.int64)]
-#: Fingerprints with a common block value up to which all their pairs are compared.
-DENSE = 500
+PIVOTS = [int(x) for x in np.random.default_rng(64).integers(-(1 << 63), 1 << 63, 8, dtype=np.int64)]
+#: All pairs of fingerprints with a common block value are compared, unless there are more
+#: than so many times the values around one fingerprint; those values are then the shorter way.
+CROWDED = 4
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
@@ -95,30 +96,43 @@ def links(distinct: DataFrame, max_distance: int) -> DataFrame:
 
     ``distinct`` has one row ``id``, ``fingerprint`` for each fingerprint.
     """
-    keyed = distinct.select("id", "fingerprint", F.explode(_block_keys(max_distance)).alias("key"))
+    keyed = distinct.select("fingerprint", F.explode(_block_keys(max_distance)).alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     keyed = stored(keyed.join(shared, "key"), "blocks")
 
-    table = keyed.where(F.col("members") <= DENSE).select("key", "id", "fingerprint", *(
-        _distance(F.col("fingerprint"), F.lit(p)).alias(f"pivot_{i}") for i, p in enumerate(PIVOTS)))
+    crowded = F.col("members") > CROWDED * len(_masks(max_distance))
+
+    # The distances of a fingerprint to all references fit in one number, eight bits each.
+    distances = [F.shiftleft(_distance(F.col("fingerprint"), F.lit(p)).cast("long"), 8 * i) for i, p in enumerate(PIVOTS)]
+    table = keyed.where(~crowded).select("key", "fingerprint", sum(distances[1:], distances[0]).alias("pivots"))
     a, b = table.alias("a"), table.alias("b")
-    near = F.greatest(*(F.abs(F.col(f"a.pivot_{i}") - F.col(f"b.pivot_{i}")) for i in range(len(PIVOTS)))) <= max_distance
+    near = F.greatest(*(F.abs(_pivot("a.pivots", i) - _pivot("b.pivots", i)) for i in range(len(PIVOTS)))) <= max_distance
     pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.fingerprint") < F.col("b.fingerprint")) & near)
     pairs = pairs.where(_distance(F.col("a.fingerprint"), F.col("b.fingerprint")) <= max_distance)
-    return pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).unionByName(
-        _links_by_neighbour(keyed.where(F.col("members") > DENSE), max_distance))
+    pairs = pairs.select(F.col("a.fingerprint").alias("x"), F.col("b.fingerprint").alias("y")).unionByName(
+        _links_by_neighbour(keyed.where(crowded), max_distance)).distinct()
+    x, y = (distinct.select(F.col("fingerprint").alias(side), F.col("id").alias(name)) for side, name in (("x", "a"), ("y", "b")))
+    return pairs.join(x, "x").join(y, "y").select("a", "b")
+
+
+def _pivot(table: str, i: int) -> Column:
+    return F.shiftright(table, 8 * i).bitwiseAND(F.lit(127))
+
+
+def _masks(max_distance: int) -> list[int]:
+    """Bits to change for all values within half of ``max_distance``, rounded up."""
+    return [sum(1 << bit for bit in bits) for size in range((max_distance + 1) // 2 + 1) for bits in combinations(range(64), size)]
 
 
 def _links_by_neighbour(dense: DataFrame, max_distance: int) -> DataFrame:
     """Links among fingerprints of crowded blocks, through the values around them."""
-    inner, outer = max_distance // 2, max_distance - max_distance // 2
-    masks = [sum(1 << bit for bit in bits) for size in range(outer + 1) for bits in combinations(range(64), size)]
-    ball = F.array(*(F.lit(m - (1 << 64) if m >> 63 else m) for m in masks))
-    around = dense.select("id", "fingerprint").distinct().select(
-        "id", "fingerprint", F.explode(ball).alias("mask")).select(
-        "id", F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("value"), (F.bit_count("mask") <= inner).alias("inner"))
-    groups = around.groupBy("value").agg(F.min(F.when(F.col("inner"), F.col("id"))).alias("a"), F.collect_list("id").alias("members"))
-    return groups.where("a is not null and size(members) > 1").select("a", F.explode("members").alias("b")).where("a != b")
+    inner = max_distance // 2
+    ball = F.array(*(F.lit(m - (1 << 64) if m >> 63 else m) for m in _masks(max_distance)))
+    around = dense.select("fingerprint").distinct().select("fingerprint", F.explode(ball).alias("mask")).select(
+        "fingerprint", F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("value"), (F.bit_count("mask") <= inner).alias("inner"))
+    groups = around.groupBy("value").agg(
+        F.min(F.when(F.col("inner"), F.col("fingerprint"))).alias("x"), F.collect_list("fingerprint").alias("members"))
+    return groups.where("x is not null and size(members) > 1").select("x", F.explode("members").alias("y")).where("x != y")
 
 
 def _block_keys(max_distance: int) -> Column:

@@ -15,7 +15,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     the table's size when it plans them.
     """
     path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

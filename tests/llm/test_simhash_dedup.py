@@ -57,10 +57,10 @@ def test_fingerprints_and_groups_match_direct_computation(spark):
     assert {r.doc_id: r.component_id for r in simhash_dedup.near_duplicate_groups(prints).collect()} == groups
 
 
-@pytest.mark.parametrize("dense", [0, 3, 500])
+@pytest.mark.parametrize("crowded", [0, 0.05, 4])
 @pytest.mark.parametrize("distance", [1, 2, 3])
-def test_no_link_is_lost_in_crowded_blocks(spark, monkeypatch, dense, distance):
-    monkeypatch.setattr(simhash_dedup, "DENSE", dense)
+def test_no_link_is_lost_in_crowded_blocks(spark, monkeypatch, crowded, distance):
+    monkeypatch.setattr(simhash_dedup, "CROWDED", crowded)
     rng = random.Random(distance)
     centres = [rng.getrandbits(63) for _ in range(4)]
     prints = {0}
