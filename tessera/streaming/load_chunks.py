@@ -13,16 +13,21 @@ records add their spans, and the shared span/delta computation of
 ``tessera.plans.cellular`` yields load rows for every later interval.  The
 boundary row itself was already complete and is kept.
 
-Each chunk writes its load rows and the new state to ``chunk=<k>`` partitions of
-two tables (overwriting only that partition, so a retried chunk is idempotent);
-the state partition is written last and marks the chunk as committed.  A
-restarted job resumes after the last committed chunk.  After every chunk the
-stored rows equal the one-shot load over the files seen so far.
+Each chunk writes its load rows and the new state to a folder of its own; a manifest,
+written last, lists the chunks that hold and the files each was made from.  A stopped
+job resumes after the last chunk in it.  When files have arrived since, for intervals
+already done too, the chunks from the first changed interval on are made anew.  After
+every chunk the stored rows equal the one-shot load over the files seen so far.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import json
+import uuid
+from functools import reduce
+from operator import xor
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import file_start_local
@@ -30,26 +35,48 @@ from tessera.plans.cellular import interval_summaries, load_from_spans, presence
 from tessera.session import FileSystem
 
 
-def chunk_plan(records: DataFrame, chunk_intervals: int) -> list[list[str]]:
-    """File names grouped into chunks of ``chunk_intervals`` consecutive intervals.
+def file_intervals(records: DataFrame) -> list[Row]:
+    """One row per interval that has files, in time order: its ``start`` (seconds), first and
+    last file name, and the number and a digest of its files.
 
-    Only the distinct file names (one row per file) reach the driver.
+    What reaches the driver grows with the time covered, not with the records or files.
     """
     files = records.select("file_name").distinct().select(
-        "file_name", file_start_local("file_name").alias("interval_start"))
-    ranked = files.select("file_name", F.dense_rank().over(Window.orderBy("interval_start")).alias("r"))
-    chunks: dict[int, list[str]] = {}
-    for row in ranked.orderBy("file_name").toLocalIterator():
-        chunks.setdefault((row["r"] - 1) // chunk_intervals, []).append(row["file_name"])
-    return [sorted(chunks[k]) for k in sorted(chunks)]
+        "file_name", file_start_local("file_name").cast("long").alias("start")).where("start is not null")
+    return files.groupBy("start").agg(
+        F.min("file_name").alias("first_file"), F.max("file_name").alias("last_file"),
+        F.count("*").alias("files"), F.bit_xor(F.xxhash64("file_name")).alias("digest")).orderBy("start").collect()
+
+
+def _contents(intervals: list[Row]) -> list[int]:
+    """Number and digest of the files of some intervals, to tell whether they have changed."""
+    return [sum(i["files"] for i in intervals), reduce(xor, (i["digest"] for i in intervals), 0)]
+
+
+def _unchanged(chunks: list[dict], intervals: list[Row]) -> tuple[list[dict], list[Row]]:
+    """The leading chunks whose files are still the same, and the intervals after them."""
+    for n, chunk in enumerate(chunks):
+        covered = [i for i in intervals if i["start"] <= chunk["last"]]
+        if _contents(covered) != chunk["files"]:
+            return chunks[:n], intervals
+        intervals = intervals[len(covered):]
+    return chunks, intervals
+
+
+def _manifest(spark: SparkSession, fs: FileSystem, folder: str) -> tuple[int, list[dict]]:
+    """Number and chunks of the newest manifest in ``folder``."""
+    numbers = [int(name) for name in fs.list_names(folder) if name.isdigit()]
+    if not numbers:
+        return -1, []
+    return max(numbers), json.loads(spark.read.text(f"{folder}/{max(numbers)}", wholetext=True).first()[0])
 
 
-def _committed(fs: FileSystem, state_dir: str) -> list[int]:
-    done = []
-    for name in fs.list_names(state_dir):
-        if name.startswith("chunk=") and fs.exists(f"{state_dir}/{name}/stations/_SUCCESS"):
-            done.append(int(name.split("=", 1)[1]))
-    return sorted(done)
+def _commit(fs: FileSystem, folder: str, number: int, chunks: list[dict]) -> None:
+    """Write a manifest under a temporary name, so that a half-written one never counts."""
+    fresh = f"{folder}/_{uuid.uuid4().hex}"
+    fs.write_text(fresh, json.dumps(chunks))
+    if not fs.rename(fresh, f"{folder}/{number}"):
+        raise RuntimeError(f"manifest {number} in {folder} was written by another run")
 
 
 def process_chunk(records: DataFrame, stations: DataFrame | None, carried: DataFrame | None
@@ -89,33 +116,29 @@ def incremental_load(spark: SparkSession, records: DataFrame, work_dir: str, chu
                      max_chunks: int | None = None) -> DataFrame:
     """Process (or resume processing) ``records`` chunk by chunk under ``work_dir``.
 
-    ``max_chunks`` stops after that many chunks in this call (to model a stop);
-    calling again resumes.  Returns the load rows stored so far.
+    ``records`` holds all files that have arrived so far, those of earlier calls included.
+    ``max_chunks`` stops after that many chunks in this call (to model a stop); calling
+    again resumes.  Returns the load rows stored so far.
     """
     fs = FileSystem(spark, work_dir)
-    out_dir, state_dir = f"{work_dir}/load", f"{work_dir}/state"
-    plan = chunk_plan(records, chunk_intervals)
-    done = _committed(fs, state_dir)
-    start = (done[-1] + 1) if done else 0
-    stations = carried = None
-    if done:
-        stations = spark.read.parquet(f"{state_dir}/chunk={done[-1]}/stations")
-        carried = spark.read.parquet(f"{state_dir}/chunk={done[-1]}/carried")
-    processed = 0
-    for k in range(start, len(plan)):
-        if max_chunks is not None and processed >= max_chunks:
-            break
-        chunk = records.where(F.col("file_name").isin(plan[k]))
-        load, new_stations, new_carried = process_chunk(chunk, stations, carried)
-        load.write.mode("overwrite").parquet(f"{out_dir}/chunk={k}")
-        new_carried.write.mode("overwrite").parquet(f"{state_dir}/chunk={k}/carried")
-        new_stations.write.mode("overwrite").parquet(f"{state_dir}/chunk={k}/stations")
-        stations = spark.read.parquet(f"{state_dir}/chunk={k}/stations")
-        carried = spark.read.parquet(f"{state_dir}/chunk={k}/carried")
-        processed += 1
-    committed = _committed(fs, state_dir)
-    if not committed:
+    manifests = f"{work_dir}/manifests"
+    fs.mkdirs(manifests)
+    number, chunks = _manifest(spark, fs, manifests)
+    chunks, todo = _unchanged(chunks, file_intervals(records))
+    groups = [todo[i:i + chunk_intervals] for i in range(0, len(todo), chunk_intervals)]
+    start = file_start_local("file_name").cast("long")
+    for group in groups[:max_chunks]:
+        # The bounds on the name reach the scan; those on the start decide.
+        names = F.col("file_name").between(min(i["first_file"] for i in group), max(i["last_file"] for i in group))
+        chunk = records.where(names & start.between(group[0]["start"], group[-1]["start"]))
+        stations, carried = (spark.read.parquet(f"{chunks[-1]['folder']}/{part}") for part in ("stations", "carried")
+                             ) if chunks else (None, None)
+        folder = f"{work_dir}/chunk-{uuid.uuid4().hex}"
+        for part, rows in zip(("load", "stations", "carried"), process_chunk(chunk, stations, carried)):
+            rows.write.parquet(f"{folder}/{part}")
+        chunks = [*chunks, {"folder": folder, "last": group[-1]["start"], "files": _contents(group)}]
+        number += 1
+        _commit(fs, manifests, number, chunks)
+    if not chunks:
         return spark.createDataFrame([], "station_id bigint, interval_start timestamp, load bigint")
-    last = committed[-1]
-    stored = spark.read.parquet(out_dir)
-    return stored.where(F.col("chunk") <= last).select("station_id", "interval_start", "load")
+    return spark.read.parquet(*(f"{c['folder']}/load" for c in chunks)).select("station_id", "interval_start", "load")

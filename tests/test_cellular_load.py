@@ -104,3 +104,26 @@ def test_incremental_load_equals_one_shot_with_stops(spark, scratch):
         assert partial.count() > 0
         final = incremental_load(spark, records, work, chunk)
         assert _load_map(final) == expected
+
+
+def test_incremental_load_takes_in_files_that_arrive_between_runs(spark, scratch):
+    def records(*intervals):
+        return [(_file(i), _cell(s), f"u{(i * n) % 5}", 1000 * i + n, 11 if (i + n) % 4 == 0 else 16)
+                for i in intervals for n, s in enumerate(("0000a", "0000b", "0000a"))]
+
+    # Interval 8 starts at 02:00 -0400, which this name gives in another time zone.
+    second = [("2026-03-02.01-00.-0500.MMEpcmd.gz", _cell("0000b"), "u9", 5, 1)]
+    arrivals = [
+        records(1, 2, 3, 4, 5, 6),      # the last chunk is part-filled
+        records(7, 8, 9),               # later files
+        records(0),                     # a file before all others
+        second,                         # a second file of an interval already done
+        records(13),                    # after a gap
+    ]
+    rows = []
+    for arrived in arrivals:
+        rows += arrived
+        seen = spark.createDataFrame(rows, RECORD_SCHEMA)
+        stored = incremental_load(spark, seen, f"{scratch}/arrivals").collect()
+        assert len(stored) == len({(r["station_id"], r["interval_start"]) for r in stored})
+        assert {(r["station_id"], r["interval_start"]): r["load"] for r in stored} == _load_map(active_load(seen))
