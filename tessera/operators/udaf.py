@@ -3,26 +3,35 @@
 An aggregate supplies three functions:
 
 * ``partial(frame) -> state``: the state of one key's rows from one batch (pandas);
-* ``merge(states) -> state``: combine states of the same key;
+* ``merge(states) -> state``: combine states of the same key (it may change the first);
 * ``finish(state) -> dict``: the output columns of a key.
 
-Phase one runs ``mapInPandas`` and keeps one state per key per partition (a
-map-side combine).  Phase two shuffles those states by key and merges each
-partition's keys in one ``mapInPandas`` call.  A key therefore reaches its
-reducer as at most one small state per input partition, however many rows it
-has.
+Phase one keeps one state per key and partition (a map-side combine) and hands its
+states on whenever it holds ``MAX_STATES`` of them.  Phase two shuffles the states by
+key, sorts them, and merges each key's states as they come by, so a task holds one key
+at a time.  Whole-number columns are nullable integers in ``frame``: a null among them
+leaves the other values exact.
 """
 
 from __future__ import annotations
 
 import pickle
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from typing import Any, Callable
+from functools import reduce
+from itertools import groupby
+from typing import Any
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
+
+#: States or finished keys that a task gathers before it hands them on.
+MAX_STATES = 10_000
+
+_INTEGERS = {pa.int8(): pd.Int8Dtype(), pa.int16(): pd.Int16Dtype(), pa.int32(): pd.Int32Dtype(), pa.int64(): pd.Int64Dtype()}
 
 
 @dataclass(frozen=True)
@@ -36,53 +45,52 @@ class MergeableAggregate:
 def aggregate(df: DataFrame, keys: list[str], values: list[str], agg: MergeableAggregate) -> DataFrame:
     """Group ``df`` by ``keys`` and apply ``agg`` to the ``values`` columns."""
     key_fields = [df.schema[k] for k in keys]
-    state_schema = T.StructType(key_fields + [T.StructField("_state", T.BinaryType())])
-    cols = keys + values
+    state_schema = T.StructType([*key_fields, T.StructField("_state", T.BinaryType())])
+    out_schema = T.StructType([*key_fields, *T.StructType.fromDDL(agg.output_schema)])
+    state_types, out_types = to_arrow_schema(state_schema), to_arrow_schema(out_schema)
 
-    def partial_phase(batches):
+    def partial_phase(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         states: dict = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            for key, group in pdf.groupby(keys, dropna=False, sort=False):
-                key = key if isinstance(key, tuple) else (key,)
-                key = tuple(None if (isinstance(k, float) and k != k) else k for k in key)
-                s = agg.partial(group)
-                states[key] = agg.merge([states[key], s]) if key in states else s
-        if states:
-            rows = [list(k) + [pickle.dumps(s)] for k, s in states.items()]
-            yield pd.DataFrame(rows, columns=keys + ["_state"])
-
-    def merge_phase(batches):
-        merged: dict = {}
-        for pdf in batches:
-            for *key, blob in zip(*[pdf[k] for k in keys], pdf["_state"]):
-                key = tuple(None if (isinstance(k, float) and k != k) else k for k in key)
-                merged.setdefault(key, []).append(pickle.loads(blob))
-        if merged:
-            out = []
-            for key, states in merged.items():
-                out.append({**dict(zip(keys, key)), **agg.finish(agg.merge(states))})
-            yield pd.DataFrame(out)
-
-    partials = df.select(*cols).mapInPandas(partial_phase, state_schema)
-    key_ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in key_fields)
-    # Every state of a key lands in one partition; one pandas call merges a partition.
-    return partials.repartition(*[F.col(k) for k in keys]).mapInPandas(
-        merge_phase, f"{key_ddl}, {agg.output_schema}"
-    )
+        for batch in batches:
+            for key, group in batch.to_pandas(types_mapper=_INTEGERS.get).groupby(keys, dropna=False, sort=False):
+                key = tuple(None if pd.isna(k) else k for k in key)
+                state = agg.partial(group)
+                states[key] = agg.merge([states[key], state]) if key in states else state
+            if len(states) >= MAX_STATES:
+                yield _batch(((*k, pickle.dumps(s)) for k, s in states.items()), state_types)
+                states = {}
+        yield _batch(((*k, pickle.dumps(s)) for k, s in states.items()), state_types)
+
+    def merge_phase(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        finished = []
+        for key, same in groupby(rows, key=lambda row: row[:-1]):
+            state = reduce(lambda x, y: agg.merge([x, y]), (pickle.loads(row[-1]) for row in same))
+            done = agg.finish(state)
+            finished.append((*key, *(done[name] for name in out_types.names[len(keys):])))
+            if len(finished) >= MAX_STATES:
+                yield _batch(finished, out_types)
+                finished = []
+        yield _batch(finished, out_types)
+
+    partials = df.select(*keys, *values).mapInArrow(partial_phase, state_schema)
+    return partials.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(merge_phase, out_schema)
+
+
+def _batch(rows: Iterable[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    columns = list(zip(*rows)) or [()] * len(schema)
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
 
 def _set_partial(column: str):
     def partial(frame: pd.DataFrame):
-        vals = frame[column].dropna()
-        return (set(int(v) for v in vals), len(frame))
+        return ({v for v in frame[column].tolist() if v is not pd.NA}, len(frame))
     return partial
 
 
 def _set_merge(states: list):
-    out, n = set(), 0
-    for s, c in states:
+    (out, n), *others = states
+    for s, c in others:
         out |= s
         n += c
     return (out, n)
