@@ -9,36 +9,39 @@ from pyspark.sql import functions as F
 from tessera.plans.clickstream import ticked_views, word_totals
 from tessera.session import read_table, scratch_path
 from tessera.streaming.load_chunks import incremental_load
-from tessera.streaming.runners import PAGE_VIEW_SCHEMA, POST_SCHEMA, run_stateful, write_tick_folders
-from tessera.streaming.state import run_running_count, snapshots_from_changes
+from tessera.streaming.runners import PAGE_VIEW_SCHEMA, POST_SCHEMA, run_stateful, stream_table, write_tick_folders
+from tessera.streaming.state import run_tick_counts, running_totals
 from tessera.streaming.ticks import last_tick, with_tick
 
+# Files that one micro-batch of a streamed table takes in.
+FILES_PER_BATCH = 1000
+
 # Intervals per chunk of the registered incremental-load run (one day of files).
 REGISTERED_CHUNK_INTERVALS = 96
 
 
-def live_word_count(spark: SparkSession, posts_path: str, work: str) -> DataFrame:
+def live_word_count(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Running word counts kept in streaming state; returns ``word, n, last_tick``."""
-    folder, name = posts_path.rsplit("/", 1)
-    stream = spark.readStream.schema(POST_SCHEMA).option("pathGlobFilter", name).parquet(folder)
-    return run_stateful(with_tick(stream, "posted_at"), word_totals, f"{work}/out", f"{work}/checkpoint")
+    work = scratch_path(spark, "live-word-count")
+    posts = stream_table(spark, folder, "posts", POST_SCHEMA, files_per_batch)
+    return run_stateful(with_tick(posts, "posted_at"), word_totals, f"{work}/out", f"{work}/checkpoint")
 
 
 def live_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
-    return live_word_count(spark, f"{folder.rstrip('/')}/posts.parquet", scratch_path(spark, "live-word-count"))
+    return live_word_count(spark, folder)
 
 
-def running_state_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Running view count per url with the count kept in streaming state; every
+def running_state(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Running view count per url with the counts kept in streaming state; every
     known url is reported at every tick."""
-    path = f"{folder.rstrip('/')}/page_views.parquet"
-    base, name = path.rsplit("/", 1)
-    stream = with_tick(spark.readStream.schema(PAGE_VIEW_SCHEMA).option("pathGlobFilter", name).parquet(base),
-                       "arrival_time")
-    changes = run_running_count(stream, "url", scratch_path(spark, "url-running-count"))
-    last = last_tick(read_table(spark, folder, "page_views").select(
-        F.col("arrival_time")).transform(lambda d: with_tick(d, "arrival_time")))
-    return snapshots_from_changes(changes, "url", last).select("tick", "url", "total")
+    views = stream_table(spark, folder, "page_views", PAGE_VIEW_SCHEMA, files_per_batch)
+    counts = run_tick_counts(with_tick(views, "arrival_time"), "url", scratch_path(spark, "url-running-count"))
+    last = last_tick(with_tick(read_table(spark, folder, "page_views").select("arrival_time"), "arrival_time"))
+    return running_totals(counts, "url", last).select("tick", "url", "total")
+
+
+def running_state_job(spark: SparkSession, folder: str) -> DataFrame:
+    return running_state(spark, folder)
 
 
 def file_sink_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -62,6 +62,16 @@ def read_kafka(spark: SparkSession, servers: str, topic: str) -> DataFrame:
                                                       F.col("timestamp").alias("arrival_time")))
 
 
+def stream_table(spark: SparkSession, folder: str, name: str, schema: T.StructType,
+                 files_per_batch: int | None = None) -> DataFrame:
+    """Read the table ``name`` in ``folder`` as a stream, be it one file or a folder of files."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # A stream takes a single file only by a pattern; this one matches just the table's name.
+    return reader.parquet(f"{folder.rstrip('/')}/{{{name}}}.parquet")
+
+
 def decode_page_views(messages: DataFrame, column: str = "value") -> DataFrame:
     """Decode tab-separated page-view messages ``url, status, zip, user`` (from a
     connector or a socket) into typed columns; malformed fields become null."""

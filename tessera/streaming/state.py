@@ -1,56 +1,35 @@
 """Per-key state kept by Structured Streaming across micro-batches.
 
-``running_count_changes`` keeps one running count per key in Spark's state store
-(``applyInPandasWithState``).  Each micro-batch visits only the keys that have
-rows in it and emits one change row per (key, tick with rows): the running total
-after that tick.  ``snapshots_from_changes`` then repeats each total over the
-ticks up to the key's next change, which yields the value of every known key at
-every tick, idle keys included (Spark never visits a key without rows).
+The state is one count for each key and tick, kept by Spark's own aggregation: a hot
+key's rows are counted before they are shuffled, and rows of an earlier tick that come
+in a later micro-batch still count for their own tick.  Running totals at every tick,
+idle keys included, follow from those counts.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-
-def running_count_changes(ticked: DataFrame, key: str) -> DataFrame:
-    """Streaming: ``key, tick, total`` after each tick in which the key has rows."""
-    key_type = ticked.schema[key].dataType
-    out_schema = T.StructType([T.StructField(key, key_type), T.StructField("tick", T.LongType()),
-                               T.StructField("total", T.LongType())])
-    state_schema = T.StructType([T.StructField("total", T.LongType())])
-
-    def update(k, frames, state):
-        total = state.get[0] if state.exists else 0
-        ticks = pd.concat(list(frames))["tick"].value_counts().sort_index()
-        rows = []
-        for tick, c in ticks.items():
-            total += int(c)
-            rows.append((k[0], int(tick), total))
-        state.update((total,))
-        yield pd.DataFrame(rows, columns=[key, "tick", "total"])
-
-    return ticked.select(key, "tick").groupBy(key).applyInPandasWithState(
-        update, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
-
-
-def snapshots_from_changes(changes: DataFrame, key: str, last: int) -> DataFrame:
-    """Every key's total at every tick from its first change to ``last``."""
-    latest = changes.groupBy(key, "tick").agg(F.max("total").alias("total"))
-    nxt = F.lead("tick").over(Window.partitionBy(key).orderBy("tick"))
-    spans = latest.select(key, "tick", "total", F.coalesce(nxt - 1, F.lit(last).cast("bigint")).alias("_stop"))
-    return spans.select(F.explode(F.sequence("tick", "_stop")).alias("tick"), key, "total")
 
 
-def run_running_count(stream: DataFrame, key: str, work: str) -> DataFrame:
-    """Run the stateful change stream to completion of the landed input, appending
-    changes through Spark's file sink (exactly once); returns the stored changes."""
-    q = (running_count_changes(stream, key).writeStream.format("parquet").outputMode("append")
-         .option("path", f"{work}/changes").option("checkpointLocation", f"{work}/checkpoint")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    return stream.sparkSession.read.parquet(f"{work}/changes")
+def run_tick_counts(ticked: DataFrame, key: str, work: str) -> DataFrame:
+    """Count a stream's rows per ``key`` and ``tick`` until all landed input is read.
+
+    Each micro-batch writes only the counts that it changed, to a folder of its own, so a
+    repeated batch changes nothing.  Counts only grow: the largest is the latest.
+    """
+    def write(batch: DataFrame, number: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{work}/counts/batch={number}")
+
+    query = (ticked.groupBy(key, "tick").agg(F.count("*").alias("n")).writeStream.outputMode("update")
+             .foreachBatch(write).option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    return ticked.sparkSession.read.parquet(f"{work}/counts").groupBy(key, "tick").agg(F.max("n").alias("n"))
+
+
+def running_totals(counts: DataFrame, key: str, last: int) -> DataFrame:
+    """Every key's total at every tick from its first row to ``last``."""
+    in_order = Window.partitionBy(key).orderBy("tick")
+    spans = counts.select(key, "tick", F.sum("n").over(in_order).alias("total"),
+                          F.coalesce(F.lead("tick").over(in_order) - 1, F.lit(last).cast("bigint")).alias("_stop"))
+    return spans.select(F.explode(F.sequence("tick", "_stop")).alias("tick"), key, "total")

@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from tessera.plans import clickstream, io_jobs, text
+from tessera.plans import clickstream, io_jobs, stream_jobs, text
 from tessera.sources import files
 from tessera.streaming.runners import PAGE_VIEW_SCHEMA, ingest, read_landing, run_stateful, write_tick_folders
 from tessera.streaming.ticks import last_tick, tick_end_millis, with_tick
@@ -144,8 +144,6 @@ def test_tick_reports_run_unchanged_on_a_live_stream(spark, data_dir, scratch):
 
 
 def test_running_state_kept_in_streaming_state_equals_batch(spark, data_dir):
-    from tessera.plans import stream_jobs
-
     folder = _sf(data_dir)
     live = stream_jobs.running_state_job(spark, folder)
     batch = clickstream.running_state_job(spark, folder)
@@ -159,3 +157,15 @@ def test_connector_messages_decode_to_typed_views(spark):
     msgs = spark.createDataFrame([("/a\t200\t12345\t7",), ("/b\tx\t0\t8",), ("/c",)], "value string")
     got = sorted(map(tuple, decode_page_views(msgs).collect()), key=repr)
     assert got == sorted([("/a", 200, 12345, 7), ("/b", None, 0, 8), ("/c", None, None, None)], key=repr)
+
+
+def test_streamed_tables_stored_as_folders_with_late_ticks(spark, data_dir, scratch):
+    """Every file holds rows of all ticks and is a micro-batch, so most ticks arrive late too."""
+    for name in ("page_views", "posts"):
+        spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    live = stream_jobs.running_state(spark, scratch, files_per_batch=1)
+    batch = clickstream.running_state_job(spark, scratch).select(live.columns)
+    assert live.count() == batch.count() > 0 and live.exceptAll(batch).isEmpty()
+    words = stream_jobs.live_word_count(spark, scratch, files_per_batch=1)
+    whole = stream_jobs.live_word_count_job(spark, f"{data_dir}/sf0.001").select(words.columns)
+    assert words.count() == whole.count() > 0 and words.exceptAll(whole).isEmpty()
