@@ -86,10 +86,9 @@ def handover_matrix(records: DataFrame) -> DataFrame:
 def link_distance(records: DataFrame, stations: DataFrame, radius_km: float = 6367.0) -> DataFrame:
     """Great-circle length of every observed handover link.
 
-    ``stations`` is a fixed lookup table (one row per station, it does not grow
-    with the records), so it is broadcast to both lookups.
+    Spark broadcasts ``stations`` to both lookups where it is small enough.
     """
-    coords = F.broadcast(stations.select("station_id", "lat_rad", "lon_rad"))
+    coords = stations.select("station_id", "lat_rad", "lon_rad")
     src = coords.select(F.col("station_id").alias("source_station"), F.col("lat_rad").alias("lat1"),
                         F.col("lon_rad").alias("lon1"))
     dst = coords.select(F.col("station_id").alias("target_station"), F.col("lat_rad").alias("lat2"),

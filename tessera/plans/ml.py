@@ -513,10 +513,10 @@ def factor_table(users: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def write_factor_lines(factors: DataFrame, path: str) -> None:
-    """Text lines ``id,f1 f2 …`` per factor row."""
+    """Text lines ``id,f1 f2 …`` per factor row, in one folder for each kind."""
     line = F.concat_ws(",", F.col("id").cast("string"),
                        F.array_join(F.transform("factors", lambda v: v.cast("string")), " "))
-    factors.select(line.alias("value")).write.mode("overwrite").text(path)
+    factors.select("kind", line.alias("value")).write.partitionBy("kind").text(path)
 
 
 def als_predict(ratings: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:

@@ -156,3 +156,11 @@ def test_mini_batch_rounds_use_seeded_samples(spark, data_dir):
     b = _coefs(ml.logistic(pts, iters=5, on_invalid="drop", fraction=0.5))
     full = _coefs(ml.logistic(pts, iters=5, on_invalid="drop"))
     assert a == b and a != full
+
+
+def test_factor_lines_are_kept_apart_by_kind(spark, scratch):
+    users = spark.createDataFrame([(1, [0.5, 2.0])], "id long, factors array<double>")
+    products = spark.createDataFrame([(1, [1.0, -3.0])], "id long, factors array<double>")
+    ml.write_factor_lines(ml.factor_table(users, products), f"{scratch}/factors")
+    read = {kind: [r[0] for r in spark.read.text(f"{scratch}/factors/kind={kind}").collect()] for kind in ("user", "product")}
+    assert read == {"user": ["1,0.5 2.0"], "product": ["1,1.0 -3.0"]}
