@@ -44,6 +44,15 @@ def test_spans_match_direct_search(spark):
     assert secret_scan.found_spans(docs.limit(0)).count() == 0
 
 
+def test_secret_key_right_after_an_equals_sign(spark):
+    """Lines of a settings file, with made-up credentials."""
+    for name in ("aws_secret_access_key", "AWS_SECRET_ACCESS_KEY"):
+        text = f"AWS_ACCESS_KEY_ID={ACCESS}\n{name}={KEY}\n"
+        docs = spark.createDataFrame([(1, text), (2, f"{name}={KEY}")], "doc_id long, text string")
+        linked, alone = secret_scan.found_spans(docs).orderBy("doc_id").collect()
+        assert [(s.kind, text[s.start:s.end]) for s in linked.spans] == [("access", ACCESS), ("key", KEY)] and alone.spans == []
+
+
 def test_digest_of_the_strong_spans(spark, tmp_path):
     text = f"see {ACCESS} and {KEY} password=abcdefg"
     spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
