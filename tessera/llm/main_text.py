@@ -23,7 +23,7 @@ from tessera.llm.tables import stored
 from tessera.llm.url_filter import parts
 from tessera.session import read_table
 
-#: Share of a host's pages on which a template text is the same, and the fewest pages that show it.
+#: Share of a host's different pages on which a template text is the same, and the fewest pages that show it.
 CONSTANT, MIN_PAGES = 0.8, 10
 
 #: Levels of a page's tree that are aligned.
@@ -150,16 +150,15 @@ def _reference(html: str) -> _Tree:
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For every text of a host's reference page, on how many pages it is the same."""
+    """For every different page, which texts of its host's reference page are the same on it, and -1."""
     for batch in batches:
-        same: dict[tuple[str, int], int] = {}
-        for host, html, reference in zip(*(batch[c].to_pylist() for c in ("host", "html", "reference"))):
-            same[host, -1] = same.get((host, -1), 0) + 1
-            for theirs, ours in aligned(_reference(reference).root, _Tree(html).root):
-                if theirs.text == ours.text:
-                    same[host, theirs.number] = same.get((host, theirs.number), 0) + 1
+        same: dict[tuple[str, int], list[int]] = {}
+        for host, page, html, reference in zip(*(batch[c].to_pylist() for c in ("host", "page", "html", "reference"))):
+            if (host, page) not in same:
+                pairs = aligned(_reference(reference).root, _Tree(html).root)
+                same[host, page] = [-1, *(theirs.number for theirs, ours in pairs if theirs.text == ours.text)]
         yield pa.RecordBatch.from_arrays([
-            pa.array([h for h, _ in same], pa.string()), pa.array([n for _, n in same], pa.int32()), pa.array(same.values(), pa.int64())], ["host", "text", "pages"])
+            pa.array([h for h, _ in same], pa.string()), pa.array([p for _, p in same], pa.int64()), pa.array(same.values(), pa.list_(pa.int32()))], ["host", "page", "texts"])
 
 
 def extract(html: str, reference: str = "", constant: tuple[int, ...] = ()) -> str:
@@ -187,8 +186,11 @@ def templates(pages: DataFrame) -> DataFrame:
     shortest = stored(pages.groupBy("host").agg(F.min(order).alias("order")), "shortest-pages")
     references = pages.withColumn("order", order).join(shortest, ["host", "order"]).groupBy("host").agg(F.first("html").alias("reference"))
     references = stored(references, "reference-pages")
-    same = pages.join(references, "host").select("host", "html", "reference").mapInArrow(_compare, "host string, text int, pages long")
-    same = stored(same.groupBy("host", "text").agg(F.sum("pages").alias("pages")), "same-texts")
+    same = pages.join(references, "host").select("host", F.xxhash64("html").alias("page"), "html", "reference").mapInArrow(
+        _compare, "host string, page long, texts array<int>")
+    # Copies of one page say nothing on what the pages of its host have in common.
+    same = same.dropDuplicates(["host", "page"]).select("host", F.explode("texts").alias("text"))
+    same = stored(same.groupBy("host", "text").agg(F.count("*").alias("pages")), "same-texts")
     total = same.where("text = -1").select("host", F.col("pages").alias("total"))
     constant = same.where("text >= 0").join(total, "host").where(
         (F.col("total") >= MIN_PAGES) & (F.col("pages") >= CONSTANT * F.col("total"))).groupBy("host").agg(F.collect_list("text").alias("constant"))

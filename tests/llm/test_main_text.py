@@ -26,6 +26,12 @@ def test_alignment_matches_texts_in_order():
     assert sorted((x.text, y.text) for x, y in main_text.aligned(a.root, b.root)) == [("x", "x"), ("y", "z")]
 
 
+def test_copies_of_one_page_keep_their_text(spark):
+    page = PAGE.format(i=1, menu="Home", text="one", more="end")
+    pages = spark.createDataFrame([(i, f"http://copies.example/{i}", page) for i in range(12)], "page_id long, url string, html string")
+    assert {r.text for r in main_text.main_text(pages).collect()} == {main_text.extract(page)}
+
+
 def test_constant_texts_of_a_host_are_removed(spark):
     rng = random.Random(2)
     word = lambda: f"w{rng.randrange(10**6)}"
