@@ -46,6 +46,11 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str] = RULES) ->
     return found
 
 
+def suffix(host: Column) -> Column:
+    """The last three labels of a host."""
+    return F.substring_index(host, ".", -3)
+
+
 def _with_form(urls: DataFrame) -> DataFrame:
     """Adds the features that a URL has by itself, and its host's suffix."""
     url = F.coalesce(F.col("url"), F.lit(""))
@@ -61,7 +66,7 @@ def _with_form(urls: DataFrame) -> DataFrame:
         "url_length": F.length(url), "host_length": F.length(host), "depth": F.regexp_count(path, F.lit("/[^/]")),
         "labels": F.size(F.split(host, r"\.")), "hyphens": F.regexp_count(host, F.lit("-")),
         "digit_ratio": F.regexp_count(url, F.lit("[0-9]")) / size, "entropy": entropy,
-        "parameters": F.regexp_count(url, F.lit("[?&][^=&#]+=")), "suffix": F.substring_index(host, ".", -3)})
+        "parameters": F.regexp_count(url, F.lit("[?&][^=&#]+=")), "suffix": suffix(host)})
 
 
 def with_block_probability(urls: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -71,13 +76,13 @@ def with_block_probability(urls: DataFrame, labelled: DataFrame) -> DataFrame:
     probability is the share of bad ones, or 0.
     """
     labelled = labelled.where("url is not null and bad is not null").select("url", F.col("bad").cast("double").alias("bad"))
-    share = LABELLED / max(labelled.count(), 1)
+    suffixes = stored(labelled.groupBy(suffix(parts(F.col("url"))[0]).alias("suffix")).agg(F.count("*").alias("n"), F.sum("bad").alias("n_bad")), "suffixes")
+    count, bad = suffixes.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("n_bad"), F.lit(0.0))).first()
+    share = LABELLED / max(count, 1)
     chosen = stored(_with_form(labelled.where(F.pmod(F.xxhash64("url"), F.lit(1_000_000)) < share * 1_000_000)), "labelled-urls")
-    count, bad = chosen.agg(F.count("*"), F.coalesce(F.sum("bad"), F.lit(0.0))).first()
     rows = urls.select(F.struct("*").alias("row"), "url")
-    if bad in (0, count):
+    if bad in (0, count) or chosen.isEmpty():
         return rows.select("row", F.lit(bad / max(count, 1)).alias("probability"))
-    suffixes = stored(chosen.groupBy("suffix").agg(F.count("*").alias("n"), F.sum("bad").alias("n_bad")), "suffixes")
 
     def features(rows: DataFrame, own: Column) -> DataFrame:
         # A labelled URL doesn't see its own label in its suffix.

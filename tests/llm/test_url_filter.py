@@ -21,6 +21,19 @@ def test_parts_and_rules(spark):
     assert url_filter.judged(pages.limit(0), none).count() == 0
 
 
+def test_suffixes_count_all_labelled_urls(spark, monkeypatch):
+    """A host is known by all its labelled URLs, though the trees are trained on a part of them."""
+    monkeypatch.setattr(url_filter, "LABELLED", 300)
+    rows = [(f"http://{'bad' if i % 2 else 'fine'}{i % 600}.example.edu/{i // 600}", i % 2) for i in range(6000)]
+    labelled = spark.createDataFrame(rows, "url string, bad int")
+    seen = []
+    transform = url_filter.VectorAssembler.transform
+    monkeypatch.setattr(url_filter.VectorAssembler, "transform", lambda self, rows: seen.append(rows) or transform(self, rows))
+    pages = spark.createDataFrame([(i, f"http://bad{i}.example.edu/new") for i in range(1, 600, 2)], "page_id long, url string")
+    url_filter.with_block_probability(pages, labelled)
+    assert {r.suffix_count for r in seen[-1].select("suffix_count").collect()} == {10}
+
+
 def test_held_out_accuracy(spark):
     rng = random.Random(1)
     made = []
