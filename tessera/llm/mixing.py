@@ -40,14 +40,16 @@ STEPS, TOLERANCE = 60, 1e-4
 
 
 def with_features(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``n_tokens``, its words between spaces, and ``seen``, what the classifier
+    """``docs`` with ``n_tokens``, its words between ASCII white space, and ``seen``, what the classifier
     sees: how its words begin, and how many capitals, signs and different words it has."""
     text, size = whole_text(), F.greatest(F.length(whole_text()), F.lit(1))
-    starts = F.array_distinct(F.transform(F.split(text, " "), lambda word: F.substring(word, 1, 4)))
+    trimmed = F.btrim(text, F.lit(" \t\n\v\f\r"))
+    words = F.split(trimmed, r"[\x20\x09-\x0D]+")
+    starts = F.array_remove(F.array_distinct(F.transform(words, lambda word: F.substring(word, 1, 4))), "")
     docs = docs.select(
-        "*", starts.alias("starts"), F.size(F.split(text, " ")).cast("long").alias("n_tokens"),
+        "*", starts.alias("starts"), F.when(trimmed == "", 0).otherwise(F.size(words)).cast("long").alias("n_tokens"),
         (F.regexp_count(text, F.lit("[A-Z]{4}")) / size).alias("capitals"), (F.regexp_count(text, F.lit("[!-+<-@|]")) / size).alias("signs"))
-    shares = {"capitals": F.col("capitals"), "signs": F.col("signs"), "different": F.size("starts") / F.col("n_tokens")}
+    shares = {"capitals": F.col("capitals"), "signs": F.col("signs"), "different": F.size("starts") / F.greatest("n_tokens", F.lit(1))}
     style = F.array(*(F.concat(F.lit(f"{name} "), F.round(20 * share).cast("int").cast("string")) for name, share in shares.items()))
     return docs.withColumn("seen", F.concat("starts", style)).drop("starts", "capitals", "signs")
 
@@ -81,7 +83,7 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float], list]:
 
 
 def scored(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` with ``n_tokens``, the words between spaces, and ``degrees``, the
+    """``docs`` with ``n_tokens``, its number of words, and ``degrees``, the
     probability of every domain in the order of ``DOMAINS``."""
     prior, shares = train(docs, labels)
     known = F.lit([w["feature"] for w in shares] or [""])

@@ -81,6 +81,17 @@ def test_mix_repeats_rows_and_keeps_columns(tables):
     assert found == {i: n for i, n in copies.items() if n}
 
 
+def test_all_white_space_separates_words(tables, spark):
+    _, labels, truth = tables
+    docs = tables[0]
+    text = next(r.text for r in docs.where("doc_id = 8").collect())
+    assert truth[8] == "toxic"
+    texts = [text, text.replace(" ", "\n"), text.replace(" ", "\t"), f"\n{text}\r\n", " \n"]
+    more = spark.createDataFrame([(1000 + i, t, "x", 1.0) for i, t in enumerate(texts)], docs.schema)
+    rows = mixing.rated(docs.unionByName(more), labels).where("doc_id >= 1000").orderBy("doc_id").collect()
+    assert [r.n_tokens for r in rows] == [150] * 4 + [0] and all(r.toxic > 0.9 for r in rows[:4])
+
+
 def test_empty_tables(tables):
     docs, labels, _ = tables
     assert mixing.rated(docs.limit(0), labels).count() == 0
