@@ -23,10 +23,12 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 #: Words from which on a repeated substring counts.
 MIN_REPEAT = 10
-#: Largest share of a document's words inside repeated substrings.
-MAX_COVERED = 0.5
-#: Longest repeated substring, in words.
-MAX_LONGEST = 200
+#: Largest share of a document's words inside repeated substrings.  Far fewer than one clean text
+#: in a thousand has more; three-word windows, which also repeat by chance, have a higher limit.
+MAX_COVERED = 0.4
+#: Longest repeated substring, as a share of the document's words.  Up to ``SHORT`` words are
+#: always allowed, more than ``MAX_LONGEST`` never.
+MAX_LONGEST_SHARE, SHORT, MAX_LONGEST = 0.1, 50, 200
 
 SYMBOLS = b"#*$%&|<>"
 
@@ -172,7 +174,8 @@ def judged(docs: DataFrame) -> DataFrame:
     """``measure(docs)`` with ``base_failed`` (too short or mostly repeated words) and
     ``kept``, false if that or a limit on repeated substrings rejects the document."""
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    fine = (F.col("covered_words") <= MAX_COVERED * F.col("n_words")) & (F.col("longest_repeat") <= MAX_LONGEST)
+    longest = F.least(F.greatest(MAX_LONGEST_SHARE * F.col("n_words"), F.lit(SHORT)), F.lit(MAX_LONGEST))
+    fine = (F.col("covered_words") <= MAX_COVERED * F.col("n_words")) & (F.col("longest_repeat") <= longest)
     return measure(docs).withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & fine)
 
 

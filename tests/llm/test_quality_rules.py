@@ -58,3 +58,16 @@ def test_verdicts(spark):
     kept = quality_rules.keep_good(docs)
     assert kept.schema == docs.schema and {r.doc_id for r in kept.collect()} == {1, 3, 5}
     assert quality_rules.keep_good(docs.limit(0)).count() == 0
+
+
+def test_each_limit_on_repeats_rejects_by_itself(spark):
+    fresh = [f"w{i}" for i in range(1000)]
+    parts = [fresh[i : i + 22] for i in (0, 100, 200)]
+    texts = {
+        "covered": sum(parts, []) + fresh[300:468] + sum(reversed(parts), []),  # 44% in passages of 22 words
+        "longest": fresh[:600] + fresh[:70],
+        "neither": fresh[:600] + fresh[:50],
+    }
+    docs = spark.createDataFrame([(name, " ".join(words)) for name, words in texts.items()], "doc_id string, text string")
+    judged = {r.doc_id: (r.base_failed, r.kept) for r in quality_rules.judged(docs).collect()}
+    assert judged == {"covered": (False, False), "longest": (False, False), "neither": (False, True)}
