@@ -54,8 +54,8 @@ def with_features(docs: DataFrame) -> DataFrame:
     return docs.withColumn("seen", F.concat("starts", style)).drop("starts", "capitals", "signs")
 
 
-def train(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float], list]:
-    """Log prior of every domain, and rows of telling features with their share in each domain.
+def train(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float], float, list]:
+    """Log prior of every domain, mean number of tokens, and rows of telling features with their share in each domain.
 
     ``labels`` has ``doc_id``, ``quality`` and ``toxic``.  Labels that are null say
     nothing; of several for one document the worst counts.
@@ -66,10 +66,12 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float], list]:
     share = LABELLED / max(labels.count(), 1)
     chosen = stored(labels.where(F.pmod(F.xxhash64("labelled"), F.lit(1_000_000)) < share * 1_000_000), "labelled")
     seen = docs.select("doc_id", "text").join(chosen, docs["doc_id"] == chosen["labelled"])
-    counts = with_features(seen.select("domain", "text")).select("domain", F.explode(F.concat("seen", F.array(F.lit("")))).alias("feature")).groupBy("feature").agg(
-        *(F.count(F.when(F.col("domain") == d, 1)).alias(d) for d in DOMAINS))
+    counts = with_features(seen.select("domain", "text")).select(
+        "domain", "n_tokens", F.explode(F.concat("seen", F.array(F.lit("")))).alias("feature")).groupBy("feature").agg(
+        F.sum("n_tokens").alias("tokens"), *(F.count(F.when(F.col("domain") == d, 1)).alias(d) for d in DOMAINS))
     counts = stored(counts, "features")
     total = counts.where("feature = ''").first()
+    tokens = total["tokens"] if total else 0
     total = {d: total[d] if total else 0 for d in DOMAINS}
     everything = sum(total.values())
     prior = {d: math.log((total[d] + 1) / (everything + len(DOMAINS))) for d in DOMAINS}
@@ -79,23 +81,28 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float], list]:
     share = {d: (F.col(d) + overall) / (total[d] + 1) for d in DOMAINS}
     telling = sum(F.col(d) * F.log(x / overall) for d, x in share.items())
     chosen = counts.where("feature != ''").select("feature", *(x.alias(d) for d, x in share.items()), telling.alias("telling"))
-    return prior, chosen.orderBy(F.desc("telling"), "feature").limit(FEATURES).collect()
+    return prior, max(tokens / max(everything, 1), 1.0), chosen.orderBy(F.desc("telling"), "feature").limit(FEATURES).collect()
 
 
 def scored(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` with ``n_tokens``, its number of words, and ``degrees``, the
     probability of every domain in the order of ``DOMAINS``."""
-    prior, shares = train(docs, labels)
+    prior, length, shares = train(docs, labels)
     known = F.lit([w["feature"] for w in shares] or [""])
-    # A feature that is missing tells as well: start as if all were, and correct for those seen.
-    start = F.lit([prior[d] + sum(math.log(1 - w[d]) for w in shares) for d in DOMAINS])
-    tables = [F.lit([math.log(w[d] / (1 - w[d])) for w in shares] or [0.0]) for d in DOMAINS]
+    # A feature that is missing tells as well, but less in a short text, which lacks most of them:
+    # start as if all were missing, by the text's length, and correct for those seen.
+    part = F.least(F.col("n_tokens") / length, F.lit(1.0))
+    missing = {d: [math.log(1 - w[d]) for w in shares] for d in DOMAINS}
+    start = lambda part: F.array(*(F.lit(prior[d]) + part * F.lit(float(sum(missing[d]))) for d in DOMAINS))
+    tables = [(F.lit([math.log(w[d]) for w in shares] or [0.0]), F.lit(missing[d] or [0.0])) for d in DOMAINS]
     places = F.transform(F.array_intersect("seen", known), lambda f: (F.array_position(known, f) - 1).cast("int"))
-    likelihoods = F.aggregate(
-        places, start, lambda s, i: F.array(*(s[k] + F.get(table, i) for k, table in enumerate(tables))),
+    likelihoods = lambda part: F.aggregate(
+        places, start(part), lambda s, i: F.array(*(s[k] + F.get(seen, i) - part * F.get(lost, i) for k, (seen, lost) in enumerate(tables))),
         # Relative to the likeliest domain, so that they can't all vanish.
         lambda s: F.transform(s, lambda x: F.exp(x - F.array_max(s))))
-    rows = with_features(docs.select(F.struct("*").alias("row"), "text")).select("row", "n_tokens", likelihoods.alias("degrees"))
+    rows = with_features(docs.select(F.struct("*").alias("row"), "text")).select(
+        # As a lambda's variable the part is computed once, not for every feature.
+        "row", "n_tokens", F.get(F.transform(F.array(part), likelihoods), F.lit(0)).alias("degrees"))
     whole = sum(F.col("degrees")[k] for k in range(len(DOMAINS)))
     return rows.select("row", "n_tokens", F.transform("degrees", lambda x: x / whole).alias("degrees"))
 

@@ -92,6 +92,18 @@ def test_all_white_space_separates_words(tables, spark):
     assert [r.n_tokens for r in rows] == [150] * 4 + [0] and all(r.toxic > 0.9 for r in rows[:4])
 
 
+def test_short_good_documents_stay(spark):
+    """Made-up documents: the good ones for training are long, the poor ones short and full of bars."""
+    rng = random.Random(5)
+    words = [f"{a}{b}{c}d" for a in "bdfgk" for b in "aeiou" for c in "lmnr"]
+    text = lambda size, bars=0: " ".join(rng.choices(words, k=size) + ["|"] * bars)
+    rows = [(i, text(20, 20) if i % 4 == 0 else text(150)) for i in range(200)]
+    labels = spark.createDataFrame([(i, int(i % 4 > 0), 0) for i, _ in rows], "doc_id long, quality int, toxic int")
+    docs = spark.createDataFrame(rows + [(1000 + i, text(15)) for i in range(40)], "doc_id long, text string")
+    short = mixing.rated(docs, labels).where("doc_id >= 1000").collect()
+    assert len(short) == 40 and all(r.good > 0.5 and r.copies > 0 for r in short)
+
+
 def test_empty_tables(tables):
     docs, labels, _ = tables
     assert mixing.rated(docs.limit(0), labels).count() == 0
