@@ -58,3 +58,34 @@ def latest_by(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     others = [c for c in df.columns if c not in keys]
     picked = F.max_by(F.struct(*others), F.struct(*order)).alias("_row")
     return df.groupBy(*keys).agg(picked).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others])
+
+
+def gather(*sides: DataFrame) -> DataFrame:
+    """The rows of differently shaped inputs in one table, so that one shuffle brings all of
+    a key's rows together; columns that an input lacks are null in its rows."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sides)
+
+
+def spread_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left", rows_per_piece: int = 1_000_000) -> DataFrame:
+    """Join in which null keys match each other and a hot key's rows go to many tasks.
+
+    ``how`` is ``left`` or ``inner``.  A key with more than ``rows_per_piece`` rows on the
+    left is cut into pieces, and its rows on the right are copied to each.  Few keys can be
+    that frequent, so only their list is looked up.  A row's piece depends on its values
+    alone, so a repeated task gives the same pieces.  The key columns come once, from the left.
+    """
+    if how not in ("left", "inner"):
+        raise ValueError(f"a {how} join can't copy rows of the right side")
+    pieces = left.groupBy(*keys).agg(F.count("*").alias("_n")).where(F.col("_n") > rows_per_piece).select(
+        *keys, F.ceil(F.col("_n") / rows_per_piece).cast("int").alias("_pieces"))
+
+    def with_pieces(table: DataFrame) -> DataFrame:
+        hot = pieces.select(*[F.col(k).alias(f"_hot_{k}") for k in keys], "_pieces")
+        same = reduce(lambda a, b: a & b, [table[k].eqNullSafe(hot[f"_hot_{k}"]) for k in keys])
+        return table.join(hot, same, "left").select(*[table[c] for c in table.columns], F.coalesce("_pieces", F.lit(1)).alias("_pieces"))
+
+    a = with_pieces(left).withColumn("_piece", F.pmod(F.xxhash64(*left.columns), F.col("_pieces")).cast("int")).drop("_pieces")
+    b = with_pieces(right).withColumn("_piece", F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))).drop("_pieces")
+    b = b.select(*[F.col(k).alias(f"_right_{k}") for k in [*keys, "_piece"]], *[c for c in right.columns if c not in keys])
+    same = reduce(lambda x, y: x & y, [a[k].eqNullSafe(b[f"_right_{k}"]) for k in keys], a["_piece"] == b["_right__piece"])
+    return a.join(b, same, how).select(*[a[c] for c in left.columns], *[b[c] for c in right.columns if c not in keys])
