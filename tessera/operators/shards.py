@@ -8,6 +8,7 @@ shard ``i`` of one beside shard ``i`` of the other, without a shuffle.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def write_shards(rows: DataFrame, path: str, name: str, key: str, shards: int) -> DataFrame:
@@ -28,4 +29,7 @@ def zip_shards(left: DataFrame, right: DataFrame) -> DataFrame:
     """
     if left.schema.names != right.schema.names:
         raise ValueError("tables with matching shards must have the same columns")
-    return left.union(right)
+    # Spark lines up matching partitions of rows, but not of column batches as scans give them;
+    # a filter that holds everywhere turns batches into rows.
+    everywhere = F.spark_partition_id() >= 0
+    return left.where(everywhere).union(right.where(everywhere))
