@@ -23,7 +23,6 @@ subscriber only adds rows to windows bounded by the number of intervals.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +35,7 @@ from tessera.functions import (
 )
 from tessera.functions.stats import normal_two_sided
 from tessera.operators import approx as approx_ops
+from tessera.operators.iterate import checkpointed
 from tessera.operators.quantiles import ecdf, exact_quantiles
 from tessera.operators.udaf import aggregate, distinct_set_with_count
 from tessera.session import read_table, scratch_path
@@ -43,6 +43,10 @@ from tessera.sources.records import file_times, parse_records, station_census, w
 
 
 
+# Length of one call-record interval (15 minutes).
+INTERVAL_SECONDS = 900
+
+
 def interval_step() -> F.Column:
     """Length of one call-record interval (15 minutes)."""
     return F.expr("INTERVAL 15 MINUTES")
@@ -329,57 +333,57 @@ def neighbor_flows(records: DataFrame, stations: DataFrame) -> DataFrame:
     ``inflow = |present(n, p) ∩ present(s, t)|``,
     ``outflow = |present(s, p) ∩ present(n, t)|``.
 
-    The presence table (one row per station, subscriber and interval) is kept in
-    memory once.  From it a mark table records, per (station, subscriber,
-    interval), that the subscriber was present there one interval earlier or one
-    interval later (at most one mark of each kind per key).  Each presence row of s, expanded to s's neighbours n, is
-    joined to that lookup on the exact (n, subscriber, interval) key - one
-    equi-join on a unique key, so no subscriber's stations are ever paired with
-    each other - and yields the inflow at t and the outflow at t + 1.
+    Both follow from one table of moves between stations.  A subscriber's move from x to y
+    lasts while the span at x, one interval later, overlaps the span at y: it adds 1 where
+    the overlap starts and takes 1 away after it.  Running sums of these changes over each
+    pair's intervals give the flows, so presence is never written out by interval.
     """
-    step = interval_step()
     summaries = interval_summaries(records)
-    ranges = station_ranges(summaries)
-    spans = presence_spans(summaries).join(ranges, "station_id")
-    pres = spans.select(
-        "station_id", "imsi",
-        F.explode(F.sequence("span_start", F.coalesce("span_end", "last_interval"), step)).alias("t"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    ranges = checkpointed(station_ranges(summaries).select(
+        "station_id", *[F.unix_seconds(c).alias(c) for c in ("first_interval", "last_interval")]))
+    spans = presence_spans(summaries).join(ranges, "station_id").select(
+        "station_id", "imsi", F.unix_seconds("span_start").alias("start"),
+        F.coalesce(F.unix_seconds("span_end"), F.col("last_interval")).alias("end"))
+    spans = checkpointed(spans)
     live = ranges.select("station_id")
-    pairs = (neighbor_pairs(stations).join(live, "station_id", "left_semi")
-             .join(live.select(F.col("station_id").alias("neighbor_id")), "neighbor_id", "left_semi"))
-    # stations is a fixed lookup table, so the neighbour pairs are bounded.
-    pairs_b = F.broadcast(pairs)
-    marks = pres.select(
-        F.col("station_id").alias("neighbor_id"), "imsi",
-        F.explode(F.array(
-            F.struct((F.col("t") + step).alias("t"), F.lit(1).alias("before"), F.lit(0).alias("after")),
-            F.struct((F.col("t") - step).alias("t"), F.lit(0).alias("before"), F.lit(1).alias("after")),
-        )).alias("m"),
-    ).select("neighbor_id", "imsi", "m.*")
-    # (neighbour, subscriber, interval) has at most one mark of each kind.
-    hits = pres.join(pairs_b, "station_id").join(marks, ["neighbor_id", "imsi", "t"])
-    flows = hits.select(
-        "station_id", "neighbor_id",
-        F.explode(F.array(
-            F.struct(F.col("t").alias("t"), F.col("before").alias("inflow"), F.lit(0).alias("outflow")),
-            F.struct((F.col("t") + step).alias("t"), F.lit(0).alias("inflow"), F.col("after").alias("outflow")),
-        )).alias("f"),
-    ).select("station_id", "neighbor_id", "f.*").groupBy("station_id", "neighbor_id", "t").agg(
-        F.sum("inflow").alias("inflow"), F.sum("outflow").alias("outflow"))
-
-    grid = (
-        interval_grid(ranges).join(ranges, "station_id")
-        .where(F.col("interval_start") > F.col("first_interval"))
-        .select("station_id", F.col("interval_start").alias("t"))
-        .join(pairs_b, "station_id")
-    )
-    return (
-        grid.join(flows, ["station_id", "neighbor_id", "t"], "left")
-        .select("station_id", "neighbor_id", F.col("t").alias("interval_start"),
-                F.coalesce("inflow", F.lit(0)).cast("bigint").alias("inflow"),
-                F.coalesce("outflow", F.lit(0)).cast("bigint").alias("outflow"))
-    )
+    pairs = neighbor_pairs(stations).join(live, "station_id", "left_semi").join(
+        live.select(F.col("station_id").alias("neighbor_id")), "neighbor_id", "left_semi").select("station_id", "neighbor_id")
+    changes = _flow_changes(spans, pairs)
+
+    # The interval before the first one is needed for the sums, not for the result.
+    grid = pairs.join(ranges, "station_id").select(
+        "station_id", "neighbor_id", F.explode(F.sequence("first_interval", "last_interval", F.lit(INTERVAL_SECONDS).cast("bigint"))).alias("t"),
+        F.lit(0).alias("into"), F.lit(0).alias("out"), (F.col("t") > F.col("first_interval")).alias("reported"))
+    rows = grid.unionByName(changes.withColumn("reported", F.lit(False))).repartition("station_id", "neighbor_id")
+    rows = rows.groupBy("station_id", "neighbor_id", "t").agg(*[F.sum(c).alias(c) for c in ("into", "out")], F.max("reported").alias("reported"))
+    before = Window.partitionBy("station_id", "neighbor_id").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
+    return rows.select("station_id", "neighbor_id", F.timestamp_seconds("t").alias("interval_start"), F.sum("into").over(before).alias("inflow"),
+                       F.sum("out").over(before).alias("outflow"), "reported").where("reported").drop("reported")
+
+
+def _flow_changes(spans: DataFrame, pairs: DataFrame) -> DataFrame:
+    """By how much the flows between listed neighbours change at each interval ``t``."""
+    both_ways = pairs.unionByName(pairs.select(F.col("neighbor_id").alias("station_id"), F.col("station_id").alias("neighbor_id"))).distinct()
+
+    def by_day(start: F.Column, end: F.Column) -> F.Column:
+        """A subscriber may come and go many times; only spans of the same day meet."""
+        return F.explode(F.sequence(F.floor(start / 86400), F.floor(end / 86400))).alias("day")
+
+    left_at, gone_at = F.col("start") + INTERVAL_SECONDS, F.col("end") + INTERVAL_SECONDS
+    source = spans.join(both_ways, "station_id").select(
+        F.col("station_id").alias("source"), F.col("neighbor_id").alias("target"), "imsi", left_at.alias("a"), gone_at.alias("b"), by_day(left_at, gone_at))
+    target = spans.select(F.col("station_id").alias("target"), "imsi", "start", "end", by_day(F.col("start"), F.col("end")))
+    overlap = source.join(target, ["target", "imsi", "day"]).select(
+        "source", "target", "day", F.greatest("a", "start").alias("first"), F.least("b", "end").alias("last"))
+    # Two spans that share several days count on the first of them.
+    overlap = overlap.where((F.col("first") <= F.col("last")) & (F.floor(F.col("first") / 86400) == F.col("day")))
+    moves = overlap.select("source", "target", F.inline(F.array(
+        F.struct(F.col("first").alias("t"), F.lit(1).alias("d")),
+        F.struct((F.col("last") + INTERVAL_SECONDS).alias("t"), F.lit(-1).alias("d"))))).groupBy("source", "target", "t").agg(F.sum("d").cast("int").alias("d"))
+    moves = moves.where("d != 0")
+    into = moves.select(F.col("target").alias("station_id"), F.col("source").alias("neighbor_id"), "t", F.col("d").alias("into"), F.lit(0).alias("out"))
+    out = moves.select(F.col("source").alias("station_id"), F.col("target").alias("neighbor_id"), "t", F.lit(0).alias("into"), F.col("d").alias("out"))
+    return into.unionByName(out).join(pairs, ["station_id", "neighbor_id"], "left_semi")
 
 
 # ----------------------------------------------------------------- table jobs
