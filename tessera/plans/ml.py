@@ -57,6 +57,12 @@ def invalid_labels(points: DataFrame) -> DataFrame:
     return points.where(~F.coalesce(F.col("label").isin(0.0, 1.0), F.lit(False))).select("point_id", "label")
 
 
+def report_invalid_labels(points: DataFrame, path: str) -> DataFrame:
+    """Store the points that a classifier can't learn from, and return the points."""
+    invalid_labels(points).write.mode("overwrite").parquet(path)
+    return points
+
+
 def classifier_rows(points: DataFrame, on_invalid: str = "raise") -> DataFrame:
     """Training rows of a 0/1 classifier.
 
@@ -529,9 +535,14 @@ def als_predict(ratings: DataFrame, users: DataFrame, products: DataFrame) -> Da
     return j.select("user_id", "product_id", dot.alias("prediction"), "actual")
 
 
-def prediction_rmse(predictions: DataFrame) -> float:
-    return predictions.where(F.col("prediction").isNotNull() & F.col("actual").isNotNull()).agg(
-        F.sqrt(F.avg(F.pow(F.col("prediction") - F.col("actual"), 2)))).head()[0]
+def store_predictions(predictions: DataFrame, path: str) -> DataFrame:
+    """Store predictions in ``<path>/predictions`` with their overall error beside them, one
+    row ``rmse`` in ``<path>/error``; returns the stored predictions."""
+    predictions.write.mode("overwrite").parquet(f"{path}/predictions")
+    stored = predictions.sparkSession.read.parquet(f"{path}/predictions")
+    squared = F.pow(F.col("prediction") - F.col("actual"), 2)
+    stored.agg(F.sqrt(F.avg(squared)).alias("rmse")).write.mode("overwrite").parquet(f"{path}/error")
+    return stored
 
 
 # ----------------------------------------------------------------- table jobs
@@ -568,7 +579,7 @@ def lasso_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def logistic_job(spark: SparkSession, folder: str) -> DataFrame:
-    return logistic(_points(spark, folder), on_invalid="drop")
+    return logistic(report_invalid_labels(_points(spark, folder), scratch_path(spark, "logistic-left-out")), on_invalid="drop")
 
 
 def logistic_full_batch_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -576,7 +587,7 @@ def logistic_full_batch_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def svm_job(spark: SparkSession, folder: str) -> DataFrame:
-    return svm(_points(spark, folder), on_invalid="drop")
+    return svm(report_invalid_labels(_points(spark, folder), scratch_path(spark, "svm-left-out")), on_invalid="drop")
 
 
 def linear_predict_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -624,7 +635,7 @@ def als_implicit_job(spark: SparkSession, folder: str) -> DataFrame:
 def als_predict_job(spark: SparkSession, folder: str) -> DataFrame:
     r = _ratings(spark, folder)
     users, products = als(r)
-    return als_predict(r, users, products)
+    return store_predictions(als_predict(r, users, products), scratch_path(spark, "rating-predictions"))
 
 
 FEATURE_STATS_SQL = """
