@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import words
+from tessera.operators.iterate import checkpointed
 from tessera.operators.relational import cogroup
 from tessera.session import read_table
 from tessera.streaming.ticks import (
@@ -291,36 +292,34 @@ def heavy_hitters(posts: DataFrame, eps: float = 0.01, delta: float = 0.001, sha
     exact top list.
 
     The sketch is a table ``(tick, row, bucket, count)``: each post adds one to one
-    bucket per row.  Sketches merge by summing buckets (the overall sketch sums the
-    ticks).  A user's estimate is the minimum over rows of its buckets, found by
-    an equi-join from the user's (row, bucket) cells to the sketch.
+    bucket per row.  Posts are counted by tick and user first, in the only scan, and all
+    else starts from these counts.  Sketches merge by summing buckets (the overall
+    sketch sums the ticks).  A user's estimate is the minimum over rows of its buckets,
+    found by an equi-join from the user's (row, bucket) cells to the sketch.
     """
     depth, width = count_min_shape(eps, delta)
     rows = F.sequence(F.lit(0), F.lit(depth - 1))
-    cells = posts.select("tick", "user_id", F.explode(rows).alias("row")).select(
-        "tick", "user_id", "row",
+    users_tick = checkpointed(posts.groupBy("tick", "user_id").agg(F.count("*").alias("count")))
+    users_all = users_tick.groupBy("user_id").agg(F.sum("count").alias("count")).select(
+        F.lit(-1).cast("bigint").alias("tick"), "user_id", "count")
+    users = users_tick.unionByName(users_all)
+    cells = users.select("tick", "user_id", "count", F.explode(rows).alias("row")).select(
+        "tick", "user_id", "count", "row",
         F.pmod(F.xxhash64(F.lit(seed), F.col("row"), F.col("user_id")), F.lit(width)).alias("bucket"))
-    sketch_tick = cells.groupBy("tick", "row", "bucket").agg(F.count("*").alias("cnt"))
+    sketch_tick = cells.where("tick >= 0").groupBy("tick", "row", "bucket").agg(F.sum("count").alias("cnt"))
     sketch_all = sketch_tick.groupBy("row", "bucket").agg(F.sum("cnt").alias("cnt")).select(
         F.lit(-1).cast("bigint").alias("tick"), "row", "bucket", "cnt")
     sketch = sketch_tick.unionByName(sketch_all)
 
-    users_tick = cells.select("tick", "user_id", "row", "bucket").distinct()
-    users_all = cells.select(F.lit(-1).cast("bigint").alias("tick"), "user_id", "row", "bucket").distinct()
-    probes = users_tick.unionByName(users_all)
-    estimates = probes.join(sketch, ["tick", "row", "bucket"]).groupBy("tick", "user_id").agg(
+    estimates = cells.drop("count").join(sketch, ["tick", "row", "bucket"]).groupBy("tick", "user_id").agg(
         F.min("cnt").alias("count"))
-    scope_size = posts.groupBy("tick").agg(F.count("*").alias("posts")).unionByName(
-        posts.agg(F.count("*").alias("posts")).select(F.lit(-1).cast("bigint").alias("tick"), "posts"))
+    scope_size = users.groupBy("tick").agg(F.sum("count").alias("posts"))
     eligible = estimates.join(scope_size, "tick").where(F.col("count") >= F.lit(share) * F.col("posts"))
     w = Window.partitionBy("tick").orderBy(F.desc("count"), "user_id")
     approx = eligible.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top).select(
         "tick", F.lit("sketch").alias("method"), "rank", "user_id", "count")
 
-    exact_tick = posts.groupBy("tick", "user_id").agg(F.count("*").alias("count"))
-    exact_all = posts.groupBy("user_id").agg(F.count("*").alias("count")).select(
-        F.lit(-1).cast("bigint").alias("tick"), "user_id", "count")
-    exact = exact_tick.unionByName(exact_all).withColumn("rank", F.row_number().over(w)).where(
+    exact = users.withColumn("rank", F.row_number().over(w)).where(
         F.col("rank") <= top).select("tick", F.lit("exact").alias("method"), "rank", "user_id", "count")
     out = approx.unionByName(exact)
     return out.select(F.when(F.col("tick") >= 0, F.col("tick")).alias("tick"), "method",

@@ -72,16 +72,6 @@ def top_words_sampled(documents: DataFrame, k: int = 10, rate: float = 0.1, seed
     return _ranked(counts, k).select("rank", "word", "n")
 
 
-def topk_error(exact: DataFrame, sampled: DataFrame, k: int, rate: float) -> DataFrame:
-    """``1 − overlap/k`` between an exact and a sampled top-k list (both ``rank, word``)."""
-    overlap = exact.select("word").join(sampled.select("word"), "word", "inner").agg(F.count("*").alias("o"))
-    return overlap.select(
-        F.lit(k).cast("int").alias("k"),
-        F.lit(float(rate)).alias("rate"),
-        (F.lit(1.0) - F.col("o") / F.lit(float(k))).alias("error"),
-    )
-
-
 def sampling_sweep(documents: DataFrame, ks=SWEEP_KS, rates=SWEEP_RATES, seed: int = DEFAULT_SEED) -> DataFrame:
     """Sampled top-k error for every (k, rate) pair in one scan of the text.
 
@@ -154,15 +144,7 @@ def top_words_sampled_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def topk_error_job(spark: SparkSession, folder: str) -> DataFrame:
-    docs = read_table(spark, folder, "documents")
-    rows = []
-    for k in (10, 100):
-        for rate in (1.0, 0.5, 0.1):
-            rows.append(topk_error(top_words(docs, k), top_words_sampled(docs, k, rate), k, rate))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+    return sampling_sweep(read_table(spark, folder, "documents"), ks=(10, 100), rates=(1.0, 0.5, 0.1))
 
 
 def sampling_sweep_job(spark: SparkSession, folder: str) -> DataFrame:

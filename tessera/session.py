@@ -60,6 +60,10 @@ class FileSystem:
     def _p(self, path: str):
         return self._path_cls(path)
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme and host, for programs that don't know Spark's default file system."""
+        return self._fs.makeQualified(self._p(path)).toString()
+
     def exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._p(path)))
 

@@ -35,7 +35,11 @@ def columnar_roundtrip(df: DataFrame, path: str) -> DataFrame:
 
 
 def write_sequence_file(pairs: DataFrame, key: str, value: str, path: str) -> None:
-    """Typed key/value (Hadoop sequence) files; keys become longs, values text."""
+    """Typed key/value (Hadoop sequence) files: whole numbers of at most 32 bits as keys, and text.
+
+    A file holds keys of one type, and Spark picks it by each number's size, so a larger
+    key among small ones fails the job.
+    """
     pairs.select(key, value).rdd.map(lambda r: (int(r[0]), str(r[1]))).saveAsSequenceFile(path)
 
 
