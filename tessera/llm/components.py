@@ -13,7 +13,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has long columns ``a`` and ``b`` in any order; repeated links and links
     of an id to itself do no harm, rows with a null do not count.  Returns ``id`` and
-    ``component``, one row for each id that is linked to another one.
+    ``component``, one row for each id that reaches a smaller one.
 
     Each round points the larger neighbours of every id at its smallest neighbour,
     then does the same with the smaller ones, until each component is a star around

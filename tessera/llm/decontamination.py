@@ -45,19 +45,28 @@ class Items:
     hashes: np.ndarray
     windows: np.ndarray
     places: np.ndarray
+    #: Items with fewer words than a tile, by their number of words: hashes of the whole items, sorted, and which they are.
+    short: dict[int, tuple[np.ndarray, np.ndarray]]
 
     @classmethod
     def of(cls, ids: list[int | None], texts: list[str]) -> Items:
         words = plain_words(pa.array(texts, pa.string()))
         hashes = hash_spans(words.data, words.start, words.end)
-        windows, places = _windows(hashes, words.text)
+        windows, places = _windows(hashes, words.text, MIN_TILE)
         order = np.argsort(windows, kind="stable")
-        return cls(ids, words.bounds, hashes, windows[order], places[order])
-
-
-def _windows(hashes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the windows that lie in one text, and the first word of each."""
-    windows = hash_windows(hashes, MIN_TILE)
+        short = {}
+        for size in range(1, MIN_TILE):
+            which = np.flatnonzero(np.diff(words.bounds) == size)
+            if len(which):
+                whole = hash_windows(hashes, size)[words.bounds[which]]
+                by_hash = np.argsort(whole, kind="stable")
+                short[size] = whole[by_hash], which[by_hash]
+        return cls(ids, words.bounds, hashes, windows[order], places[order], short)
+
+
+def _windows(hashes: np.ndarray, text: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the windows of ``size`` words that lie in one text, and the first word of each."""
+    windows = hash_windows(hashes, size)
     places = np.flatnonzero(text[: len(windows)] == text[len(text) - len(windows) :])
     return windows[places], places
 
@@ -88,7 +97,7 @@ def _matches(items: Broadcast) -> Column:
 def _search(texts: pa.Array, items: Items) -> list[list[dict]]:
     words = plain_words(texts)
     hashes = hash_spans(words.data, words.start, words.end)
-    windows, places = _windows(hashes, words.text)
+    windows, places = _windows(hashes, words.text, MIN_TILE)
     # Every pair of equal windows; most documents have none.
     low = np.searchsorted(items.windows, windows, side="left")
     count = np.searchsorted(items.windows, windows, side="right") - low
@@ -110,6 +119,14 @@ def _search(texts: pa.Array, items: Items) -> list[list[dict]]:
         covered = tiled_words(here[a:b], there[a:b])
         if covered >= MIN_COVERAGE * size:
             found[text[a]].append({"item_id": items.ids[item[a]], "covered_words": covered, "item_words": size, "coverage": covered / size})
+
+    for size, (whole, which) in items.short.items():
+        windows, places = _windows(hashes, words.text, size)
+        low = np.searchsorted(whole, windows, side="left")
+        hits = np.flatnonzero(np.searchsorted(whole, windows, side="right") > low)
+        for at, first in np.unique(np.stack([words.text[places[hits]], low[hits]], axis=1), axis=0).tolist():
+            for i in which[first : np.searchsorted(whole, whole[first], side="right")].tolist():
+                found[at].append({"item_id": items.ids[i], "covered_words": size, "item_words": size, "coverage": 1.0})
     return found
 
 
@@ -141,8 +158,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that contain benchmark items: ``doc_id``, ``item_id``, ``covered_words``,
     ``item_words`` and ``coverage``, one row for each document and item.
 
-    Words are compared without case and punctuation.  Null texts are empty.  Items with
-    fewer words than a tile are never found; an item without an id is reported with null.
+    Words are compared without case and punctuation.  Null texts are empty.  An item
+    with fewer words than a tile is found where the document has all of it in one run; one
+    without words is never found.  An item without an id is reported with null.
     """
     found = None
     for items in _blocks(benchmark):

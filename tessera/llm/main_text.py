@@ -29,8 +29,8 @@ CONSTANT, MIN_PAGES = 0.8, 10
 #: Levels of a page's tree that are aligned.
 MAX_DEPTH = 100
 
-#: Elements whose text is never shown or never main text.
-SKIPPED = frozenset("aside button dialog footer form head iframe menu nav noscript object script select style svg template textarea title".split())
+#: Elements whose text is never shown or never main text; forms are told by what they hold.
+SKIPPED = frozenset("aside button dialog footer head iframe menu nav noscript object script select style svg template textarea title".split())
 #: Elements that don't end a block of text.
 INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark meter output picture q rp rt
     ruby s samp small source span strike strong sub sup time track tt u var wbr""".split())
@@ -39,6 +39,10 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 MARKS = frozenset("""ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies
     consent disqus footer masthead menu nav navbar navigation newsletter notice popup promo promoted related replies search share sharing
     sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
+#: Parts of a page that a form holds only when it wraps the whole page.
+LANDMARKS = frozenset("article footer main nav".split())
+#: Class words that only say how a page is laid out, such as ``no-sidebar``.
+LAYOUT = re.compile(r"\b(?:no|has|with|without)[-_][a-z]+")
 #: Elements that end when another of their group starts.
 SIBLINGS = [frozenset({"p"}), frozenset({"li"}), frozenset({"dt", "dd"}), frozenset({"tr"}), frozenset({"td", "th"}), frozenset({"option"})]
 
@@ -46,10 +50,12 @@ SIBLINGS = [frozenset({"p"}), frozenset({"li"}), frozenset({"dt", "dd"}), frozen
 class Node:
     """An element that holds blocks of text, or, without children, such a text."""
 
-    __slots__ = ("key", "children", "text", "number", "skipped", "main")
+    __slots__ = ("key", "children", "text", "number", "skipped", "main", "form")
 
-    def __init__(self, key: str, text: str = "", skipped: bool = False, main: bool = False):
+    def __init__(self, key: str, text: str = "", skipped: bool = False, main: bool = False, form: list[bool] | None = None):
         self.key, self.text, self.skipped, self.main = key, text, skipped, main
+        # Shared by all that a form holds: whether it is an ordinary form, whose text doesn't count.
+        self.form = form
         self.children: list[Node] = []
         self.number = -1
 
@@ -64,13 +70,19 @@ class _Tree(HTMLParser):
         self.feed(html)
         self.close()
         self.end_block()
+        for text in self.texts:
+            text.skipped = text.skipped or text.form is not None and text.form[0]
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """As browsers do, take ``<![...`` for a comment that ends at the next ``>``."""
+        return self.parse_bogus_comment(i)
 
     def end_block(self) -> None:
         text = " ".join("".join(self.words).split())
         self.words = []
         if text:
             parent = self.open[-1][1]
-            node = Node("#text", text, parent.skipped, parent.main)
+            node = Node("#text", text, parent.skipped, parent.main, parent.form)
             node.number = len(self.texts)
             self.texts.append(node)
             parent.children.append(node)
@@ -78,8 +90,8 @@ class _Tree(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         marks = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         parent = self.open[-1][1]
-        skipped = tag in SKIPPED or bool(marks) and not MARKS.isdisjoint(re.split(r"[^a-z]+", marks.lower())) or any(k == "hidden" for k, _ in attrs)
-        skipped = skipped or tag == "header" and not parent.main
+        marked = bool(marks) and tag not in ("html", "body") and not MARKS.isdisjoint(re.split(r"[^a-z]+", LAYOUT.sub("", marks.lower())))
+        skipped = tag in SKIPPED or marked or any(k == "hidden" for k, _ in attrs) or tag == "header" and not parent.main
         if tag in INLINE and not skipped:
             if tag == "br":
                 self.words.append(" ")
@@ -90,7 +102,11 @@ class _Tree(HTMLParser):
                 self.end_open(group, stop=("article", "body", "div", "dl", "main", "ol", "section", "table", "ul"))
         if tag not in VOID:
             parent = self.open[-1][1]
-            node = Node(f"{tag} {marks}", "", skipped or parent.skipped, tag in ("article", "main") or "main" in marks.split() or parent.main)
+            form = [True] if tag == "form" else parent.form
+            if form and tag in LANDMARKS:
+                form[0] = False
+            main = tag in ("article", "main") or "main" in marks.split() or parent.main
+            node = Node(f"{tag} {marks}", "", skipped or parent.skipped, main, form)
             # What lies deeper takes no part in the alignment.
             if len(self.open) < MAX_DEPTH:
                 parent.children.append(node)

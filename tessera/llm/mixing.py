@@ -31,7 +31,7 @@ REPEATS = 1.1
 #: Labelled documents that the classifier is trained on, about.
 LABELLED = 10_000
 #: Features that the classifier keeps, the most telling ones.
-FEATURES = 500
+FEATURES = 1000
 #: Cells for each domain's degree, from 0 to 1.
 CELLS = 50
 #: Gradient steps at most, and the distance to the targets, as a share of all tokens, that
@@ -41,17 +41,17 @@ STEPS, TOLERANCE = 60, 1e-4
 
 def with_features(docs: DataFrame) -> DataFrame:
     """``docs`` with ``n_tokens``, its words between ASCII white space, and ``seen``, what the classifier
-    sees: how its words begin, and how many capitals, signs and different words it has."""
+    sees: its words, and how many capitals, signs and different words it has."""
     text, size = whole_text(), F.greatest(F.length(whole_text()), F.lit(1))
     trimmed = F.btrim(text, F.lit(" \t\n\v\f\r"))
     words = F.split(trimmed, r"[\x20\x09-\x0D]+")
-    starts = F.array_remove(F.array_distinct(F.transform(words, lambda word: F.substring(word, 1, 4))), "")
+    different = F.array_remove(F.array_distinct(words), "")
     docs = docs.select(
-        "*", starts.alias("starts"), F.when(trimmed == "", 0).otherwise(F.size(words)).cast("long").alias("n_tokens"),
+        "*", different.alias("words"), F.when(trimmed == "", 0).otherwise(F.size(words)).cast("long").alias("n_tokens"),
         (F.regexp_count(text, F.lit("[A-Z]{4}")) / size).alias("capitals"), (F.regexp_count(text, F.lit("[!-+<-@|]")) / size).alias("signs"))
-    shares = {"capitals": F.col("capitals"), "signs": F.col("signs"), "different": F.size("starts") / F.greatest("n_tokens", F.lit(1))}
+    shares = {"capitals": F.col("capitals"), "signs": F.col("signs"), "different": F.size("words") / F.greatest("n_tokens", F.lit(1))}
     style = F.array(*(F.concat(F.lit(f"{name} "), F.round(20 * share).cast("int").cast("string")) for name, share in shares.items()))
-    return docs.withColumn("seen", F.concat("starts", style)).drop("starts", "capitals", "signs")
+    return docs.withColumn("seen", F.concat("words", style)).drop("words", "capitals", "signs")
 
 
 def train(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float], float, list]:
@@ -81,7 +81,9 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float], float,
     share = {d: (F.col(d) + overall) / (total[d] + 1) for d in DOMAINS}
     telling = sum(F.col(d) * F.log(x / overall) for d, x in share.items())
     chosen = counts.where("feature != ''").select("feature", *(x.alias(d) for d, x in share.items()), telling.alias("telling"))
-    return prior, max(tokens / max(everything, 1), 1.0), chosen.orderBy(F.desc("telling"), "feature").limit(FEATURES).collect()
+    chosen = chosen.orderBy(F.desc("telling"), "feature").limit(FEATURES).collect()
+    # Features are looked up from the front, so the common ones come first.
+    return prior, max(tokens / max(everything, 1), 1.0), sorted(chosen, key=lambda w: -sum(w[d] for d in DOMAINS))
 
 
 def scored(docs: DataFrame, labels: DataFrame) -> DataFrame:

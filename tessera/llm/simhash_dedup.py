@@ -81,20 +81,23 @@ def near_duplicate_groups(prints: DataFrame, max_distance: int = 2) -> DataFrame
     """``prints`` with ``component_id``, the smallest doc_id reachable over near-duplicates.
 
     ``prints`` is what ``fingerprints`` returns, read more than once.  Rows without a
-    doc_id link nothing; they get the group of their fingerprint, or null if no row
-    with a doc_id has it.
+    doc_id link others like any row, but name no group: a group of such rows alone has
+    a null ``component_id``.
     """
-    # A fingerprint goes by the smallest doc_id that has it, so groups are named by construction.
-    distinct = stored(prints.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("id")), "fingerprints")
-    groups = connected_components(links(distinct, max_distance))
-    named = distinct.join(groups, "id", "left").select("fingerprint", F.coalesce("component", "id").alias("component_id"))
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest")), "fingerprints")
+    # Groups first go by a fingerprint.  Only fingerprints with a link need another name than their own smallest doc_id.
+    groups = connected_components(links(distinct, max_distance)).withColumnRenamed("id", "fingerprint")
+    groups = groups.unionByName(groups.select(F.col("component").alias("fingerprint"), "component").distinct())
+    names = distinct.join(groups, "fingerprint").groupBy("component").agg(F.min("smallest").alias("name"))
+    linked = groups.join(names, "component").select("fingerprint", "name")
+    named = distinct.join(linked, "fingerprint", "left").select("fingerprint", F.coalesce("name", "smallest").alias("component_id"))
     return prints.join(named, "fingerprint", "left")
 
 
 def links(distinct: DataFrame, max_distance: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of ids that connect all fingerprints within ``max_distance`` bits.
+    """Pairs ``a``, ``b`` of fingerprints that connect all those within ``max_distance`` bits.
 
-    ``distinct`` has one row ``id``, ``fingerprint`` for each fingerprint.
+    ``distinct`` has one row for each ``fingerprint``.
     """
     keyed = distinct.select("fingerprint", F.explode(_block_keys(max_distance)).alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
@@ -109,10 +112,8 @@ def links(distinct: DataFrame, max_distance: int) -> DataFrame:
     near = F.greatest(*(F.abs(_pivot("a.pivots", i) - _pivot("b.pivots", i)) for i in range(len(PIVOTS)))) <= max_distance
     pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.fingerprint") < F.col("b.fingerprint")) & near)
     pairs = pairs.where(_distance(F.col("a.fingerprint"), F.col("b.fingerprint")) <= max_distance)
-    pairs = pairs.select(F.col("a.fingerprint").alias("x"), F.col("b.fingerprint").alias("y")).unionByName(
+    return pairs.select(F.col("a.fingerprint").alias("a"), F.col("b.fingerprint").alias("b")).unionByName(
         _links_by_neighbour(keyed.where(crowded), max_distance)).distinct()
-    x, y = (distinct.select(F.col("fingerprint").alias(side), F.col("id").alias(name)) for side, name in (("x", "a"), ("y", "b")))
-    return pairs.join(x, "x").join(y, "y").select("a", "b")
 
 
 def _pivot(table: str, i: int) -> Column:
@@ -131,8 +132,8 @@ def _links_by_neighbour(dense: DataFrame, max_distance: int) -> DataFrame:
     around = dense.select("fingerprint").distinct().select("fingerprint", F.explode(ball).alias("mask")).select(
         "fingerprint", F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("value"), (F.bit_count("mask") <= inner).alias("inner"))
     groups = around.groupBy("value").agg(
-        F.min(F.when(F.col("inner"), F.col("fingerprint"))).alias("x"), F.collect_list("fingerprint").alias("members"))
-    return groups.where("x is not null and size(members) > 1").select("x", F.explode("members").alias("y")).where("x != y")
+        F.min(F.when(F.col("inner"), F.col("fingerprint"))).alias("a"), F.collect_list("fingerprint").alias("members"))
+    return groups.where("a is not null and size(members) > 1").select("a", F.explode("members").alias("b")).where("a != b")
 
 
 def _block_keys(max_distance: int) -> Column:

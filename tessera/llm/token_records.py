@@ -38,10 +38,12 @@ from tokenizers import Tokenizer
 
 from tessera.llm.tables import stored, whole_text
 from tessera.llm.words import find_words, hash_spans, pieces
-from tessera.session import read_table, scratch_path
+from tessera.session import FileSystem, read_table, scratch_path
 
 #: Bytes of a record besides its payload.
 FRAME_BYTES = 16
+#: Bytes of records that are read at a time; a longer record is read alone.
+READ_BYTES = 8 << 20
 #: Distinct words whose ids a task's process remembers.
 REMEMBERED_WORDS = 2_000_000
 
@@ -59,7 +61,6 @@ class WordEncoder:
     def __init__(self, path: str, end_id: int):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.end_id = end_id
         self._forget()
         if self.tokenizer.encode("a b", add_special_tokens=False).ids != [
@@ -109,9 +110,10 @@ def _encoder(path: str, end_id: int) -> WordEncoder:
 def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> DataFrame:
     """Encode every text, append ``end_id`` and write the ids below ``folder``.
 
-    ``folder`` is a URI that all executors can write to, ``tokenizer`` the path of a
-    tokenizer file on every executor.  Strings of special tokens in a text are
-    ordinary text.  Null and empty texts become records of the end id alone; rows with
+    ``folder`` is a path or URI that all executors can write to; without a scheme it lies
+    in the cluster's default file system, as for Spark.  ``tokenizer`` is the path of a
+    tokenizer file on every executor.  The string of a special token in a text becomes
+    that token, as the tokenizer has it.  Null and empty texts become records of the end id alone; rows with
     a null doc_id come first, and repeated rows are written as often as they come.
 
     Returns the index, one row for each record: ``doc_id``, ``file``, ``position`` and
@@ -120,6 +122,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int) ->
     largest = max(Tokenizer.from_file(tokenizer).get_vocab_size() - 1, end_id)
     rows = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     rows = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    folder = FileSystem(docs.sparkSession, folder).qualified(folder)
     system, path = _file_system(folder)
     system.create_dir(path)
     write = partial(_write_file, folder=folder, tokenizer=tokenizer, end_id=end_id, width="<u2" if largest < 1 << 16 else "<u4")
@@ -153,7 +156,7 @@ def _write_file(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str,
 
 
 def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(uri) if "://" in uri or uri.startswith("file:") else (fs.LocalFileSystem(), uri)
+    return fs.FileSystem.from_uri(uri)
 
 
 def read_records(index: DataFrame) -> DataFrame:
@@ -176,8 +179,7 @@ def records_digest(index: DataFrame) -> DataFrame:
 def _read_batches(batches: Iterator[pa.RecordBatch], digest: bool = False) -> Iterator[pa.RecordBatch]:
     name, source = None, None
     for batch in batches:
-        for first in range(0, len(batch), 1000):
-            part = batch.slice(first, 1000)
+        for part in _parts(batch):
             files, position, size = part["file"].to_pylist(), part["position"].to_numpy(), part["bytes"].to_numpy()
             # Records that follow one another in a file are read at once.
             follows = np.array([a == b for a, b in zip(files, files[1:])], bool) & (position[:-1] + size[:-1] == position[1:])
@@ -198,6 +200,17 @@ def _read_batches(batches: Iterator[pa.RecordBatch], digest: bool = False) -> It
                                              ["doc_id", "start", "n_tokens", "ids_crc32" if digest else "ids"])
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows whose records have about ``READ_BYTES`` together."""
+    ends = np.cumsum(batch["bytes"].to_numpy())
+    first = 0
+    while first < len(batch):
+        last = int(np.searchsorted(ends, (ends[first - 1] if first else 0) + READ_BYTES, side="right"))
+        last = max(last, first + 1)
+        yield batch.slice(first, last - first)
+        first = last
+
+
 def _width(size: int, tokens: int) -> str:
     if size not in (2 * tokens, 4 * tokens):
         raise ValueError(f"a record of {size} bytes can't hold {tokens} ids")

@@ -1,5 +1,7 @@
 """The corpus pipeline on the small tables."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tessera.session import read_table
 
@@ -16,3 +18,21 @@ def test_every_stage_works_on_what_the_last_one_kept(spark, data_dir):
     records = corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()
     assert sorted(r.doc_id for r in records) == sorted(r.doc_id for r in docs.collect())
     assert {r.doc_id for r in corpus_pipeline.run(spark, folder).collect()} == {r.doc_id for r in records}
+
+
+def test_odd_rows_and_empty_tables(spark, data_dir, tmp_path):
+    """Made-up rows beside the small tables: nulls, repeats, a very long text and a column named like an inner one."""
+    small = f"{data_dir}/sf0.001"
+    docs = read_table(spark, small, "documents").limit(60)
+    row = docs.first().asDict()
+    long = " ".join(f"Word{i} of a long text." for i in range(60_000))
+    odd = [{**row, "doc_id": i, "text": t} for i, t in [(None, None), (None, row["text"]), (10**9, ""), (10**9 + 1, None), (10**9 + 2, long), (10**9 + 2, long)]]
+    odd.append(dict.fromkeys(row))
+    docs = docs.unionByName(spark.createDataFrame(odd, docs.schema)).withColumn("fingerprint", F.lit("clash"))
+    for name, rows in (("odd", docs), ("empty", docs.limit(0))):
+        rows.write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        for table in ("benchmark", "labels"):
+            read_table(spark, small, table).write.parquet(f"{tmp_path}/{name}/{table}.parquet")
+    found = [r.doc_id for r in corpus_pipeline.run(spark, f"{tmp_path}/odd").collect()]
+    assert 10**9 + 2 in found and not {10**9, 10**9 + 1} & set(found)
+    assert corpus_pipeline.run(spark, f"{tmp_path}/empty").count() == 0

@@ -36,7 +36,7 @@ def plain(text):
 def cases():
     rng = random.Random(4)
     items = {i: " ".join(f"i{i}w{k}," for k in range(10 + 7 * i)) for i in range(4)}
-    items |= {4: "too short", 5: None, 6: "The same. Words, come here twice and the same words come here twice again!"}
+    items |= {7: "Too short!", 8: "f", 9: "four words, no more", 10: "too  short", 4: "never seen", 5: None, 6: "The same. Words, come here twice and the same words come here twice again!"}
     filler = lambda n: " ".join(f"f{rng.randrange(10**6)}" for _ in range(n))
     docs = [None, "", filler(50), items[0].upper(), filler(3) + " " + items[2] + "\n" + filler(9)]
     for i in range(4):
@@ -45,6 +45,7 @@ def cases():
         docs.append(" ".join(words[half:]) + " x " + filler(4) + "\n" + " ".join(words[:half]))
         docs.append(" ".join(words[: len(words) * 6 // 10]) + " " + filler(20))
         docs.append(" ".join(w for k, w in enumerate(words) if k % 7 != 6) + " " + items[3])
+    docs += ["this is too short", "too", "short too short too short", "no more four words", "F", filler(9) + " four words no-more"]
     docs += [items[6], "come here twice the same words " * 300, items[1] + " " + items[1]]
     return docs, items
 
@@ -57,7 +58,7 @@ def test_found_items_match_direct_tiling(spark, cases, monkeypatch):
     for d, text in enumerate(texts):
         for i, item in items.items():
             size = len(plain(item))
-            covered = direct_tiling(plain(text), plain(item)) if text and item and len(text) < 5000 else 0
+            covered = direct_tiling(plain(text), plain(item), min(size, decontamination.MIN_TILE)) if text and item and len(text) < 5000 else 0
             if size and covered >= 0.8 * size:
                 expected[d, i] = covered
     assert len(expected) > 10

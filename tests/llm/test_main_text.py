@@ -21,6 +21,20 @@ def test_blocks_and_elements():
         assert main_text.extract(html, html, (99_999,)) == text
 
 
+def test_page_layouts_and_broken_markup():
+    page = PAGE.format(i=1, menu="Home", text="one", more="end")
+    text = main_text.extract(page)
+    for changed in (page.replace("<body>", '<body class="no-sidebar comments-open">'), page.replace("<body>", '<body><div class="with-sidebar">'),
+                    page.replace("<body>", "<body><form action='/'>").replace("</body>", "</form></body>"), "<![if !IE]>" + page + "<![endif]>"):
+        assert main_text.extract(changed) == text
+    assert main_text.extract(page.replace("end</p>", "end</p><form><label>Mail</label><p>Join us</p></form>")) == text
+    assert main_text.extract("a<![foo[x]]>b") == "ab"
+    rng = random.Random(3)
+    marks = ["<", ">", "!", "[", "]", "<!", "<![", "]]>", "<!--", "-->", "&", "&#", "&#x110000;", ";", "</", "/>", "<p", " a='", '"', "<script>", "<form>", "x", " ", "<?", "<!DOCTYPE", "</form>"]
+    for _ in range(3000):
+        main_text.extract("".join(rng.choices(marks, k=rng.randrange(1, 12))))
+
+
 def test_alignment_matches_texts_in_order():
     a, b = main_text._Tree("<div><p>x</p><p>y</p></div>"), main_text._Tree("<div><p>new</p><p>x</p><ul><li>y</ul><p>z</p></div>")
     assert sorted((x.text, y.text) for x, y in main_text.aligned(a.root, b.root)) == [("x", "x"), ("y", "z")]

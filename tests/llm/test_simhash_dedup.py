@@ -69,7 +69,8 @@ def test_no_link_is_lost_in_crowded_blocks(spark, monkeypatch, crowded, distance
             prints.add(centre ^ sum(1 << b for b in rng.sample(range(63), rng.randrange(6))))
     values = dict(enumerate(sorted(prints)))
     table = spark.createDataFrame(list(values.items()), "id long, fingerprint long")
-    found = {r.id: r.component for r in connected_components(simhash_dedup.links(table, distance)).collect()}
+    number = {value: i for i, value in values.items()}
+    found = {number[r.id]: number[r.component] for r in connected_components(simhash_dedup.links(table, distance)).collect()}
     expected = direct_groups(values, lambda x, y: (x ^ y).bit_count() <= distance)
     assert {i: found.get(i, i) for i in values} == expected
 
@@ -85,6 +86,13 @@ def test_one_row_of_each_group_stays(spark):
         (False, 2, text), (False, 7, None), (True, None, text)]
 
 
+def test_rows_without_an_id_link_others(spark):
+    prints = [(1, 0), (None, 3), (2, 15), (9, 15), (None, 1 << 40 | 0xFF00), (5, -1), (None, -1), (3, -4)]
+    table = spark.createDataFrame([(i, 0, x) for i, x in prints], "doc_id long, text_key long, fingerprint long")
+    found = {(r.doc_id, r.fingerprint): r.component_id for r in simhash_dedup.near_duplicate_groups(table).collect()}
+    assert found == {(1, 0): 1, (None, 3): 1, (2, 15): 1, (9, 15): 1, (None, 1 << 40 | 0xFF00): None, (5, -1): 3, (None, -1): 3, (3, -4): 3}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert simhash_dedup.near_duplicate_groups(simhash_dedup.fingerprints(docs)).count() == 0

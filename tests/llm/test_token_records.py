@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -30,7 +31,7 @@ def test_round_trip_equals_the_tokenizer(spark, tokenizer, scratch):
     index = token_records.write_records(docs, f"file://{scratch}/records", tokenizer, end_id=2)
     found = sorted(token_records.read_records(index).collect(), key=lambda r: r.start)
     plain = Tokenizer.from_file(tokenizer)
-    plain.encode_special_tokens = True
+    assert plain.token_to_id("<|endoftext|>") in next(r.ids for r in found if r.doc_id == 4 * 7 % 13)
     expected = sorted((i is not None, i, [*plain.encode(t or "", add_special_tokens=False).ids, 2]) for i, t, _ in rows)
     assert sorted((r.doc_id is not None, r.doc_id, r.ids) for r in found) == expected
     assert [r.doc_id for r in found] == [i for _, i, _ in expected]
@@ -39,6 +40,17 @@ def test_round_trip_equals_the_tokenizer(spark, tokenizer, scratch):
     assert digest == {r.start: zlib.crc32(np.array(r.ids, "<u4").tobytes()) for r in found}
 
 
+def test_folder_without_a_scheme_and_long_records(spark, tokenizer, scratch, monkeypatch):
+    docs = spark.createDataFrame([(i, "word " * (i * 50 % 700)) for i in range(40)], "doc_id long, text string")
+    index = token_records.write_records(docs, f"{scratch}/plain", tokenizer, end_id=2)
+    assert all(r.file.startswith("file:") for r in index.collect())
+    batch = pa.RecordBatch.from_pylist([r.asDict() for r in index.orderBy("start").collect()])
+    monkeypatch.setattr(token_records, "READ_BYTES", 1000)
+    parts = list(token_records._read_batches([batch]))
+    assert len(parts) > 10 and sum(map(len, parts)) == 40
+    assert [len(x) for part in parts for x in part["ids"].to_pylist()] == [i * 50 % 700 + 1 for i in range(40)]
+
+
 def test_empty_table(spark, tokenizer, scratch):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert token_records.read_records(token_records.write_records(docs, scratch + "/none", tokenizer, end_id=2)).count() == 0
