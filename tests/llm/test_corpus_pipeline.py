@@ -25,7 +25,7 @@ def test_odd_rows_and_empty_tables(spark, data_dir, tmp_path):
     small = f"{data_dir}/sf0.001"
     docs = read_table(spark, small, "documents").limit(60)
     row = docs.first().asDict()
-    long = " ".join(f"Word{i} of a long text." for i in range(60_000))
+    long = " ".join(f"Word{i}" for i in range(200_000))
     odd = [{**row, "doc_id": i, "text": t} for i, t in [(None, None), (None, row["text"]), (10**9, ""), (10**9 + 1, None), (10**9 + 2, long), (10**9 + 2, long)]]
     odd.append(dict.fromkeys(row))
     docs = docs.unionByName(spark.createDataFrame(odd, docs.schema)).withColumn("fingerprint", F.lit("clash"))
@@ -33,6 +33,11 @@ def test_odd_rows_and_empty_tables(spark, data_dir, tmp_path):
         rows.write.parquet(f"{tmp_path}/{name}/documents.parquet")
         for table in ("benchmark", "labels"):
             read_table(spark, small, table).write.parquet(f"{tmp_path}/{name}/{table}.parquet")
-    found = [r.doc_id for r in corpus_pipeline.run(spark, f"{tmp_path}/odd").collect()]
-    assert 10**9 + 2 in found and not {10**9, 10**9 + 1} & set(found)
+    good = corpus_pipeline.stored(corpus_pipeline.quality(spark, docs, small), "test-stage")
+    ids = [r.doc_id for r in good.select("doc_id").collect()]
+    assert ids.count(10**9 + 2) == 2 and ids.count(None) == 1 and not {10**9, 10**9 + 1} & set(ids)
+    ids = [r.doc_id for r in corpus_pipeline.near_duplicates(spark, good, small).select("doc_id").collect()]
+    assert ids.count(10**9 + 2) == ids.count(None) == 1
+    found = {r.doc_id for r in corpus_pipeline.run(spark, f"{tmp_path}/odd").collect()}
+    assert found and found <= set(ids)
     assert corpus_pipeline.run(spark, f"{tmp_path}/empty").count() == 0
