@@ -5,6 +5,8 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from tessera.operators import vertex_program
+from tessera.operators.cycles import cycle_groups
+from tessera.plans import graph
 from tessera.plans.graph import (
     pagerank_simple,
     split_sync,
@@ -33,12 +35,10 @@ def test_chain_drops_unranked_vertices_and_closure(spark):
     assert sorted(transitive_closure(chain).collect()) == [(1, 2), (1, 3), (2, 3)]
 
 
-def test_closure_matches_breadth_first_search(spark, data_dir):
-    parsed, _ = parse_adjacency(spark.read.parquet(f"{data_dir}/sf0.001/link_lines.parquet"))
-    edges = parsed.select("src", F.explode("targets").alias("dst"))
+def _direct_closure(pairs):
     adj = defaultdict(set)
-    for r in edges.collect():
-        adj[r["src"]].add(r["dst"])
+    for src, dst in pairs:
+        adj[src].add(dst)
     expect = set()
     for s in list(adj):
         seen, todo = set(), list(adj[s])
@@ -48,7 +48,31 @@ def test_closure_matches_breadth_first_search(spark, data_dir):
                 seen.add(v)
                 todo.extend(adj.get(v, ()))
         expect |= {(s, v) for v in seen}
-    assert set(map(tuple, transitive_closure(edges).collect())) == expect
+    return expect
+
+
+def test_closure_matches_breadth_first_search(spark, data_dir):
+    parsed, _ = parse_adjacency(spark.read.parquet(f"{data_dir}/sf0.001/link_lines.parquet"))
+    edges = parsed.select("src", F.explode("targets").alias("dst"))
+    expect = _direct_closure(map(tuple, edges.collect()))
+    assert sorted(map(tuple, transitive_closure(edges).collect())) == sorted(expect)
+
+
+def test_closure_of_cycles_in_a_row_and_in_slices(spark, monkeypatch):
+    """Six cycles, each leading to the next, a link to itself, a chain, and a repeated edge."""
+    monkeypatch.setattr(graph, "MEMBERS_PER_SLICE", 2)
+    cycles = [(10 * c + i, 10 * c + (i + 1) % (c + 2)) for c in range(6) for i in range(c + 2)]
+    pairs = cycles + [(10 * c, 10 * c + 10) for c in range(5)] + [(100, 100), (100, 101), (101, 102), (101, 102), (102, 20)]
+    assert sorted(map(tuple, transitive_closure(_edges(spark, pairs)).collect())) == sorted(_direct_closure(pairs))
+    assert transitive_closure(_edges(spark, [])).count() == 0
+
+
+def test_groups_of_vertices_on_common_cycles(spark):
+    pairs = [(1, 2), (2, 3), (3, 1), (3, 4), (4, 5), (5, 4), (5, 6), (7, 1)]
+    groups = defaultdict(set)
+    for r in cycle_groups(_edges(spark, pairs)).collect():
+        groups[r["component"]].add(r["id"])
+    assert sorted(sorted(g) for g in groups.values() if len(g) > 1) == [[1, 2, 3], [4, 5]]
 
 
 def test_adjacency_parsing_quarantines_and_skips(spark):
