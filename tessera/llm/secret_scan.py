@@ -32,28 +32,50 @@ COMPLETED_BY = {"key": ["access"], "endpoint": ["access", "assign"]}
 MIN_ASSIGNED = 6
 #: Characters between the starts of two parts of a credential, at most.
 SCOPE = 400
+#: Matches whose places are summed up together.
+BLOCK = 256
 
 SPAN = "struct<start: int, rank: int, kind: string, end: int>"
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """What ``use`` makes of a value that is worked out once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _starts(lengths: Column, first: Column) -> Column:
+    """Where each of some adjoining parts starts, the first one at ``first``."""
+    starts = F.aggregate(lengths, F.array(first).cast("array<int>"), lambda done, x: F.array_append(done, F.element_at(done, -1) + x))
+    return F.slice(starts, 1, F.size(lengths))
+
+
+def _starts_in_blocks(lengths: Column) -> Column:
+    """``_starts`` from 0 within blocks, because every sum copies those before it."""
+    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(lengths) - 1) / BLOCK).cast("int")),
+                         lambda i: F.slice(lengths, i * BLOCK + 1, BLOCK))
+    totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda done, x: done + x))
+    return F.flatten(F.zip_with(blocks, _starts(totals, F.lit(0)), _starts))
+
+
 def _spans(kind: str, text: Column, matches: Column) -> Column:
     """Where the matches of a pattern are: the text between them gives their distances."""
-    gaps = F.slice(F.split(text, PATTERNS[kind], -1), 1, F.size(matches))
-    parts = F.zip_with(matches, gaps, lambda match, gap: F.struct(match.alias("match"), F.length(gap).alias("gap")))
-    none = F.array().cast(f"array<{SPAN}>")
-
-    def add(done: Column, part: Column) -> Column:
-        start = done["at"] + part["gap"]
-        end = start + F.length(part["match"])
-        span = F.struct(start.alias("start"), F.lit(list(PATTERNS).index(kind)).alias("rank"), F.lit(kind).alias("kind"), end.alias("end"))
-        spans = F.array_append(done["spans"], span)
+    gaps = F.transform(F.slice(F.split(text, PATTERNS[kind], -1), 1, F.size(matches)), F.length)
+    parts = F.zip_with(matches, gaps, lambda match, gap: F.struct(match.alias("match"), gap.alias("gap")))
+
+    def span(part: Column, start: Column) -> Column:
+        start, match = start + part["gap"], part["match"]
+        span = F.struct(start.alias("start"), F.lit(list(PATTERNS).index(kind)).alias("rank"), F.lit(kind).alias("kind"),
+                        (start + F.length(match)).alias("end"))
         if kind == "assign":
-            fits = F.length(F.regexp_extract(part["match"], PATTERNS[kind], 1)) >= MIN_ASSIGNED
-            spans = F.when(fits, spans).otherwise(done["spans"])
-        return F.struct(end.alias("at"), spans.alias("spans"))
+            return F.when(F.length(F.regexp_extract(match, PATTERNS[kind], 1)) >= MIN_ASSIGNED, span)
+        return span
+
+    def placed(parts: Column) -> Column:
+        lengths = F.transform(parts, lambda part: part["gap"] + F.length(part["match"]))
+        return F.zip_with(parts, _once(lengths, _starts_in_blocks), span)
 
-    found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda done: done["spans"])
-    return F.when(F.size(matches) > 0, found).otherwise(none)
+    found = F.filter(_once(parts, placed), lambda s: s.isNotNull()).cast(f"array<{SPAN}>")
+    return F.when(F.size(matches) > 0, found).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def found_spans(docs: DataFrame) -> DataFrame:
