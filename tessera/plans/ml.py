@@ -10,23 +10,26 @@ Only model parameters (a few dozen numbers) ever reach the driver:
   training set, with the weights inlined as literals.
 * k-means computes every centre's coordinate sums and sizes in one global
   aggregation per Lloyd round (several runs share the same pass).
-* ALS alternates joins of the ratings with one side's factors, aggregates the
-  per-id normal equations with built-in sums, and solves them in Arrow batches
-  with NumPy.
+* ALS keeps the ratings in blocks, sends one side's factors to the blocks that
+  rate them, and solves the other side's normal equations there with NumPy.
 """
 
 from __future__ import annotations
 
 import math
+import uuid
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import uniform
+from tessera.operators.blocks import block_numbers, block_of, exchange, in_blocks
 from tessera.operators.iterate import checkpointed
+from tessera.operators.shards import write_shards
 from tessera.session import read_table, scratch_path
 
 DIM = 8
@@ -439,56 +442,52 @@ def _pairs(rank: int) -> list[tuple[int, int]]:
     return [(i, j) for i in range(rank) for j in range(i, rank)]
 
 
-def _solve_batches(rank: int, reg: float, scale_by_count: bool, gram: np.ndarray | None):
-    pairs = _pairs(rank)
-
-    def solve(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            m = len(pdf)
-            a = np.zeros((m, rank, rank))
-            upper = np.stack(pdf["g"].to_numpy())
-            for col, (i, j) in enumerate(pairs):
-                a[:, i, j] = upper[:, col]
-                a[:, j, i] = upper[:, col]
-            lam = reg * (pdf["n"].to_numpy(dtype=float) if scale_by_count else np.ones(m))
-            a += lam[:, None, None] * np.eye(rank)[None]
-            if gram is not None:
-                a += gram[None]
-            b = np.stack(pdf["b"].to_numpy())
-            x = np.linalg.solve(a, b[:, :, None])[:, :, 0]
-            yield pd.DataFrame({"id": pdf["id"].to_numpy(), "factors": list(x)})
+def _solver(rank: int, reg: float, scale_by_count: bool, alpha: float | None, gram: np.ndarray):
+    """Solves the ids of a block from its ratings and the factors sent to it."""
+
+    def solve(ratings: pa.Table, sent: pa.Table) -> pa.Table:
+        block, sent = ratings["block"], sent.sort_by("id")
+        ratings = ratings.filter(pc.is_in(ratings["other"], sent["id"].combine_chunks(), skip_nulls=True))
+        ids = ratings["id"].combine_chunks().dictionary_encode(null_encoding="encode")
+        of, m = np.asarray(ids.indices), len(ids.dictionary)
+        y = np.asarray(pc.list_flatten(sent["factors"])).reshape(-1, rank)[
+            np.searchsorted(np.asarray(sent["id"]), np.asarray(ratings["other"]))].T
+        r = np.asarray(ratings["r"])
+        weight_g, weight_b = (1.0, r) if alpha is None else (alpha * r, 1.0 + alpha * r)
+        a = np.zeros((m, rank, rank))
+        for i, j in _pairs(rank):
+            a[:, i, j] = a[:, j, i] = np.bincount(of, weight_g * y[i] * y[j], m)
+        lam = reg * (np.bincount(of, minlength=m) if scale_by_count else np.ones(m))
+        a += lam[:, None, None] * np.eye(rank) + gram
+        b = np.stack([np.bincount(of, weight_b * y[i], m) for i in range(rank)], 1)
+        x = np.linalg.solve(a, b[:, :, None])[:, :, 0]
+        return pa.table({"block": block[:1].take(pa.array(np.zeros(m, int))), "id": ids.dictionary,
+                         "factors": pa.array(list(x), pa.list_(pa.float64()))})
 
     return solve
 
 
-def _half_step(obs: DataFrame, fixed: DataFrame, fixed_key: str, solve_key: str, rank: int, reg: float,
+def _rating_blocks(rows: DataFrame, key: str, other: str, blocks: list[int]) -> tuple[DataFrame, DataFrame]:
+    """The ratings in blocks by ``key``, and the blocks that need the factors of each ``other`` id."""
+    rated = in_blocks(rows.select(block_of(key, blocks).alias("block"), F.col(key).alias("id"), F.col(other).alias("other"), "r"),
+                      "rating-blocks", blocks)
+    needed = rated.where("other is not null").select(F.col("other").alias("id"), "block").distinct()
+    name = f"factors_needed_{uuid.uuid4().hex[:12]}"
+    return rated, write_shards(needed, scratch_path(rows.sparkSession, "factors-needed"), name, "id", len(blocks))
+
+
+def _half_step(rated: DataFrame, needed: DataFrame, fixed: DataFrame, rank: int, reg: float,
                scale_by_count: bool, implicit: bool, alpha: float) -> DataFrame:
-    """Solve the factors of ``solve_key`` ids given the factors of ``fixed_key`` ids."""
-    j = obs.join(fixed.withColumnRenamed("id", fixed_key), fixed_key)
-    y = [F.col("factors")[i] for i in range(rank)]
-    if implicit:
-        conf = F.lit(1.0) + F.lit(alpha) * F.col("r")
-        weight_g, weight_b = conf - F.lit(1.0), conf
-    else:
-        weight_g, weight_b = F.lit(1.0), F.col("r")
-    aggs = [F.count("*").alias("n")]
-    aggs += [F.sum(weight_g * y[i] * y[k]).alias(f"g{i}_{k}") for i, k in _pairs(rank)]
-    aggs += [F.sum(weight_b * y[i]).alias(f"b{i}") for i in range(rank)]
-    eq = j.groupBy(solve_key).agg(*aggs).select(
-        F.col(solve_key).alias("id"), "n",
-        F.array(*[F.col(f"g{i}_{k}") for i, k in _pairs(rank)]).alias("g"),
-        F.array(*[F.col(f"b{i}") for i in range(rank)]).alias("b"))
-    gram = None
+    """Solve the factors of one side's ids given the ``fixed`` factors of the other's."""
+    gram = np.zeros((rank, rank))
     if implicit:
-        rows = fixed.select(*[F.col("factors")[i].alias(f"y{i}") for i in range(rank)])
-        r = rows.agg(*[F.sum(F.col(f"y{i}") * F.col(f"y{k}")).alias(f"g{i}_{k}") for i, k in _pairs(rank)]).head()
-        gram = np.zeros((rank, rank))
+        y = [F.col("factors")[i] for i in range(rank)]
+        r = fixed.agg(*[F.sum(y[i] * y[k]).alias(f"g{i}_{k}") for i, k in _pairs(rank)]).head()
         for i, k in _pairs(rank):
             gram[i, k] = gram[k, i] = r[f"g{i}_{k}"] or 0.0
-    solved = eq.mapInPandas(_solve_batches(rank, reg, scale_by_count, gram), "id bigint, factors array<double>")
-    return checkpointed(solved)
+    sent = needed.join(fixed, "id").select("block", "id", "factors")
+    solve = _solver(rank, reg, scale_by_count, alpha if implicit else None, gram)
+    return checkpointed(exchange(rated, sent, solve).select("id", "factors"))
 
 
 def als(ratings: DataFrame, rank: int = 3, iters: int = 10, reg: float = 0.01, scale_by_count: bool = False,
@@ -503,13 +502,16 @@ def als(ratings: DataFrame, rank: int = 3, iters: int = 10, reg: float = 0.01, s
     rows = ratings.where(F.col("rating").isNotNull()).select("user_id", "product_id", F.col("rating").alias("r"))
     if implicit:
         rows = rows.groupBy("user_id", "product_id").agg(F.sum("r").alias("r"))
-    obs = checkpointed(rows)
-    users = obs.select(F.col("user_id").alias("id")).distinct().select(
+    rows = checkpointed(rows)
+    blocks = block_numbers(rows.sparkSession, rows.count())
+    by_product = _rating_blocks(rows, "product_id", "user_id", blocks)
+    by_user = _rating_blocks(rows, "user_id", "product_id", blocks)
+    users = rows.select(F.col("user_id").alias("id")).distinct().select(
         "id", F.array(*[uniform(seed, "id", F.lit(i)) for i in range(rank)]).alias("factors"))
     products = None
     for _ in range(iters):
-        products = _half_step(obs, users, "user_id", "product_id", rank, reg, scale_by_count, implicit, alpha)
-        users = _half_step(obs, products, "product_id", "user_id", rank, reg, scale_by_count, implicit, alpha)
+        products = _half_step(*by_product, users, rank, reg, scale_by_count, implicit, alpha)
+        users = _half_step(*by_user, products, rank, reg, scale_by_count, implicit, alpha)
     return users, products
 
 

@@ -1,10 +1,11 @@
 """Rounds that send values along links stored in blocks."""
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tessera.operators.blocks import block_numbers, block_of, exchange, in_blocks
-from tessera.plans import graph
+from tessera.plans import graph, ml
 
 
 def test_every_block_has_a_partition_and_links_stay_in_place(spark):
@@ -32,3 +33,22 @@ def test_a_value_moves_once_to_each_block_however_many_links_it_has_there(spark)
     sent = {r.vertex: r.targets for r in own.collect()}
     assert len(sent) == 400 and sorted(sent[0]) == sorted(numbers)
     assert all(len(set(to)) == len(to) <= 2 for v, to in sent.items() if v)
+
+
+def test_factors_go_once_to_each_block_and_solve_all_its_ratings(spark):
+    rows = [(u, p, float((u * p) % 5 + 1)) for u in range(12) for p in range(40) if (u + p) % 3 or u == 0]
+    rows += [rows[0], (None, 3, 2.0), (5, None, 4.0), (5, 1, None)]
+    ratings = spark.createDataFrame(rows, "user_id long, product_id long, rating double")
+    numbers = block_numbers(spark, 0)
+    _, needed = ml._rating_blocks(ratings.withColumnRenamed("rating", "r"), "product_id", "user_id", numbers)
+    to = [r.block for r in needed.where("id = 0").collect()]
+    assert len(to) == len(set(to)) <= len(numbers) < 40
+
+    users, products = ml.als(ratings, iters=2, scale_by_count=True)
+    x = {r.id: np.array(r.factors) for r in users.collect()}
+    y = {r.id: np.array(r.factors) for r in products.collect()}
+    assert set(x) == {None, *range(12)} and set(y) == {None, *range(40)}
+    for user, found in x.items():
+        rated = [(y[p], r) for u, p, r in rows if u == user and p is not None and r is not None]
+        a = sum(np.outer(v, v) for v, _ in rated) + 0.01 * len(rated) * np.eye(3)
+        assert np.allclose(a @ found, sum(v * r for v, r in rated), rtol=1e-8)
